@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.ordered import with_ordinal
@@ -136,10 +136,14 @@ def upsert(table: ResultTable, batch: DataFrame, keys: Sequence[str], order_col:
     table.replace_with(merge_keyed(table.read(), batch, keys, order_col, id_col))
 
 
-def as_text_columns(df: DataFrame, double_cols: Sequence[str] = ()) -> DataFrame:
-    """Every column as text; NULL stays NULL; doubles in plain decimal form."""
+def text_column(df: DataFrame, name: str, double_cols: Sequence[str] = ()) -> Column:
+    """Column ``name`` of ``df`` as text; doubles listed in ``double_cols`` in plain decimal form."""
     from cinetally.functions.text import double_as_text
 
-    return df.select(
-        *[(double_as_text(F.col(c)) if c in double_cols else F.col(c).cast("string")).alias(c) for c in df.columns]
-    )
+    col = df[name]
+    return (double_as_text(col) if name in double_cols else col.cast("string")).alias(name)
+
+
+def as_text_columns(df: DataFrame, double_cols: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Every column as text (NULL stays NULL), plus the ``keep`` columns unchanged."""
+    return df.select(*[text_column(df, c, double_cols) for c in df.columns if c not in keep], *keep)
