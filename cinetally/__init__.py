@@ -12,3 +12,11 @@ The package is a set of functions from DataFrames to DataFrames, grouped as
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's Python code (pandas UDFs, mapInPandas functions) with each
+# task, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
