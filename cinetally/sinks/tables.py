@@ -24,7 +24,8 @@ _VERSION = "version="
 
 
 def _numbered(names: Sequence[str], prefix: str) -> list[int]:
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+    nums = [n[len(prefix):].split("-")[0] for n in names if n.startswith(prefix)]
+    return sorted({int(d) for d in nums if d.isdigit()})
 
 
 class ResultTable:
@@ -36,12 +37,21 @@ class ResultTable:
         self.schema = schema
 
     # ---- layout -------------------------------------------------------------
+    def _complete_folders(self, prefix: str) -> dict[int, str]:
+        """Number -> first complete folder (retries of a part carry a ``-k`` suffix)."""
+        out: dict[int, str] = {}
+        for name in files.list_subfolders(self.spark, self.path):
+            if not name.startswith(prefix):
+                continue
+            digits = name[len(prefix):].split("-")[0]
+            if not digits.isdigit() or int(digits) in out:
+                continue
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out[int(digits)] = name
+        return out
+
     def _complete(self, prefix: str) -> list[int]:
-        names = files.list_subfolders(self.spark, self.path)
-        return [
-            n for n in _numbered(names, prefix)
-            if files.exists(self.spark, f"{self.path}/{prefix}{n:06d}/_SUCCESS")
-        ]
+        return sorted(self._complete_folders(prefix))
 
     def _next_number(self) -> int:
         names = files.list_subfolders(self.spark, self.path)
@@ -54,10 +64,11 @@ class ResultTable:
     # ---- reading ------------------------------------------------------------
     def read(self) -> DataFrame:
         """The table's rows: the newest complete version and the parts after it."""
-        versions = self._complete(_VERSION)
-        base = versions[-1] if versions else 0
-        paths = [f"{self.path}/{_VERSION}{base:06d}"] if versions else []
-        paths += [f"{self.path}/{_PART}{n:06d}" for n in self._complete(_PART) if n > base]
+        versions = self._complete_folders(_VERSION)
+        base = max(versions) if versions else 0
+        paths = [f"{self.path}/{versions[base]}"] if versions else []
+        parts = self._complete_folders(_PART)
+        paths += [f"{self.path}/{parts[n]}" for n in sorted(parts) if n > base]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -78,9 +89,33 @@ class ResultTable:
         """Plain insert: a rerun adds the same rows again."""
         self._write(df, _PART)
 
-    def replace_with(self, df: DataFrame) -> None:
-        """Write ``df`` as the next full version (the caller derives it from :meth:`read`)."""
-        self._write(df, _VERSION)
+    def replace_with(self, df: DataFrame, number: int | None = None) -> None:
+        """Write ``df`` as a full version (the caller derives it from :meth:`read`).
+
+        By default it takes the next number. A given ``number`` says the version
+        covers all parts up to that number; it is skipped if already complete.
+        """
+        if number is None:
+            self._write(df, _VERSION)
+        elif number not in self._complete(_VERSION):
+            cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+            df.select(*cols).write.mode("errorifexists").parquet(f"{self.path}/{_VERSION}{number:06d}")
+
+    def write_part_once(self, df: DataFrame, number: int) -> bool:
+        """Write part ``number`` unless a complete copy exists; returns whether it wrote.
+
+        Used for micro-batches: a replayed batch id finds its part complete and is
+        skipped. A failed earlier attempt is left in place (it has no ``_SUCCESS``)
+        and the retry writes beside it.
+        """
+        if number in self._complete(_PART):
+            return False
+        names = files.list_subfolders(self.spark, self.path)
+        attempt = sum(1 for n in names if n == f"{_PART}{number:06d}" or n.startswith(f"{_PART}{number:06d}-"))
+        suffix = f"-{attempt + 1}" if attempt else ""
+        cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.path}/{_PART}{number:06d}{suffix}")
+        return True
 
 
 def _max_id(df: DataFrame, id_col: str) -> int:
@@ -147,3 +182,36 @@ def text_column(df: DataFrame, name: str, double_cols: Sequence[str] = ()) -> Co
 def as_text_columns(df: DataFrame, double_cols: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Every column as text (NULL stays NULL), plus the ``keep`` columns unchanged."""
     return df.select(*[text_column(df, c, double_cols) for c in df.columns if c not in keep], *keep)
+
+
+class KeyedTable:
+    """An upserted table stored as appended batches; a read keeps the newest row per key.
+
+    ``newest_first`` columns decide which row of a key wins, so writing the same
+    batch twice, or batches out of order, reads back the same table. Every
+    ``compact_every`` parts a full version is written, so reads stay short.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
+                 newest_first: Sequence[str], compact_every: int = 20):
+        self.table = ResultTable(spark, path, schema)
+        self.keys = list(keys)
+        self.newest_first = list(newest_first)
+        self.compact_every = compact_every
+
+    def read(self) -> DataFrame:
+        from cinetally.operators.ranking import latest_per_key
+
+        rows = self.table.read()
+        cols = rows.columns
+        return latest_per_key(rows, self.keys, self.newest_first).select(*cols)
+
+    def merge_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch (idempotent per ``batch_id``); compact now and then."""
+        from cinetally.operators.ranking import latest_per_key
+
+        cols = df.columns
+        wrote = self.table.write_part_once(latest_per_key(df, self.keys, self.newest_first).select(*cols),
+                                           batch_id + 1)
+        if wrote and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.replace_with(self.read(), number=batch_id + 1)
