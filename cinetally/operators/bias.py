@@ -8,8 +8,10 @@ jobs.
 
 The ratings are kept in two copies, one partitioned by member and one by film,
 so each sweep joins a bias table to the copy partitioned on its key and only
-the per-key partial sums are shuffled. The small bias tables are checkpointed
-after each sweep to keep the plan from growing with the number of sweeps.
+the per-key partial sums are shuffled. Each sweep computes the film biases
+inline and writes the member biases to the checkpoint folder, so the plan does
+not grow with the number of sweeps; the last film biases are recomputed from the
+member biases of the sweep before.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.config import checkpoint_root
+from cinetally.operators.lineage import materialize
 
 
 @dataclass
@@ -69,35 +71,39 @@ def fit_biases(
 ) -> BiasModel:
     """Fit mu, b_i and b_u on ``ratings`` (groups..., user_id, item_id, rating)."""
     spark = ratings.sparkSession
-    checkpoint_root(spark)
     g = list(groups)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = ratings.select(*g, "user_id", "item_id", F.col("rating").cast("double").alias("r"))
-    means = r.groupBy(*g).agg(F.avg("r").alias("mu"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    means = materialize(r.groupBy(*g).agg(F.avg("r").alias("mu"), F.count(F.lit(1)).alias("n")), "bias-means")
     with_mu = with_group_mean(r, means, g)
     by_user = with_mu.repartition(parts, *g, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     by_item = with_mu.repartition(parts, *g, "item_id").persist(StorageLevel.MEMORY_AND_DISK)
+    def item_step(users: DataFrame | None) -> DataFrame:
+        if users is None:
+            resid = by_item.withColumn("_res", F.col("r") - F.col("mu"))
+        else:
+            resid = by_user.join(users.select(*g, "user_id", "b_u"), [*g, "user_id"]).withColumn(
+                "_res", F.col("r") - F.col("mu") - F.col("b_u")
+            )
+        return resid.groupBy(*g, "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
+            *g, "item_id", "n", (F.col("_s") / (F.lit(item_damping) + F.col("n"))).alias("b_i")
+        )
+
+    def user_step(items: DataFrame) -> DataFrame:
+        resid = by_item.join(items.select(*g, "item_id", "b_i"), [*g, "item_id"]).withColumn(
+            "_res", F.col("r") - F.col("mu") - F.col("b_i")
+        )
+        return resid.groupBy(*g, "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
+            *g, "user_id", "n", (F.col("_s") / (F.lit(user_damping) + F.col("n"))).alias("b_u")
+        )
+
     try:
+        previous = None
         users = None
-        items = None
         for _ in range(sweeps):
-            if users is None:
-                resid_i = by_item.withColumn("_res", F.col("r") - F.col("mu"))
-            else:
-                resid_i = by_user.join(users.select(*g, "user_id", "b_u"), [*g, "user_id"]).withColumn(
-                    "_res", F.col("r") - F.col("mu") - F.col("b_u")
-                )
-            items = resid_i.groupBy(*g, "item_id").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")
-            ).select(*g, "item_id", "n", (F.col("_s") / (F.lit(item_damping) + F.col("n"))).alias("b_i"))
-            items = items.checkpoint(eager=True)
-            resid_u = by_item.join(items.select(*g, "item_id", "b_i"), [*g, "item_id"]).withColumn(
-                "_res", F.col("r") - F.col("mu") - F.col("b_i")
-            )
-            users = resid_u.groupBy(*g, "user_id").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")
-            ).select(*g, "user_id", "n", (F.col("_s") / (F.lit(user_damping) + F.col("n"))).alias("b_u"))
-            users = users.checkpoint(eager=True)
+            previous = users
+            users = materialize(user_step(item_step(users)), "bias-users")
+        items = materialize(item_step(previous), "bias-items")
     finally:
         by_user.unpersist()
         by_item.unpersist()

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinetally.config import checkpoint_root
 
 _BUCKET = "_bucket"
 
@@ -73,11 +72,13 @@ def _ordinal_by_sort(df, order_by, ordinal_col, total_col):
 
     After ``orderBy`` each partition holds one key range, in order, and
     ``monotonically_increasing_id`` carries (partition, position). The sorted rows
-    are checkpointed once so that the counts and the numbering see the same rows.
+    are written once to the checkpoint folder so that the counts and the numbering
+    see the same rows.
     """
-    checkpoint_root(df.sparkSession)
+    from cinetally.operators.lineage import materialize
+
     keys = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
-    sorted_rows = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    sorted_rows = materialize(df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()), "ordinal")
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

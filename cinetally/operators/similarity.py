@@ -63,7 +63,7 @@ def near_duplicate_pairs(
 
     Texts without any word are left out.
     """
-    from cinetally.plans.common import materialize
+    from cinetally.operators.lineage import materialize
 
     keyed = docs.select(id_col, F.xxhash64(F.md5(text_col), F.col(text_col)).alias("_text"),
                         text_col).filter(F.size(words(F.col(text_col))) > 0)

@@ -79,7 +79,7 @@ def heavy_hitters(df: DataFrame, value: str, min_share: float = 0.01, max_error:
 
     k = max(1, math.ceil(1.0 / max_error) - 1)
     summaries = misra_gries(df, value, k)
-    from cinetally.plans.common import materialize
+    from cinetally.operators.lineage import materialize
 
     summaries = materialize(summaries)
     n = int(summaries.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])

@@ -1,17 +1,5 @@
 """Small helpers shared by the jobs."""
 
-from __future__ import annotations
+from cinetally.operators.lineage import materialize
 
-from pyspark.sql import DataFrame
-
-from cinetally.config import checkpoint_root
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
-
-    Used for small results that are both written and returned, so the input is
-    not scanned twice.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+__all__ = ["materialize"]
