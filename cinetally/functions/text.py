@@ -43,9 +43,23 @@ def md5_unit_interval(text: Column) -> Column:
 
 def placeholder_score(title: Column | str, article: Column | str) -> Column:
     """Placeholder sentiment of ``title + ' ' + article``; NULL when either is NULL."""
+    return md5_unit_interval(scoring_text(title, article))
+
+
+def scoring_text(title: Column | str, article: Column | str) -> Column:
+    """The text a scorer sees: title, a space, then the article body."""
     t = F.col(title) if isinstance(title, str) else title
     a = F.col(article) if isinstance(article, str) else article
-    return md5_unit_interval(F.concat(t, F.lit(" "), a))
+    return F.concat(t, F.lit(" "), a)
+
+
+def score_text(df, scorer, title: str = "title", article: str = "article", out: str = "sentiment_score"):
+    """Add ``out`` = ``scorer(title + ' ' + article)``; ``scorer`` maps a text column to a [0, 1] column.
+
+    A scorer may be a native expression (such as :func:`md5_unit_interval`) or a
+    ``pandas_udf``.
+    """
+    return df.withColumn(out, scorer(scoring_text(title, article)))
 
 
 def words(text: Column) -> Column:
