@@ -6,9 +6,12 @@ film biases, each shrunk towards zero by a damping count. ``groups`` fits
 several independent models at once (for instance one per fold) in the same
 jobs.
 
-The ratings are kept in two copies, one partitioned by member and one by film,
-so each sweep joins a bias table to the copy partitioned on its key and only
-the per-key partial sums are shuffled. Each sweep computes the film biases
+The ratings are kept in one persisted copy in their input layout. Each step
+joins it to the current bias table, which adaptive execution broadcasts when
+its measured size allows (member and film tables are far smaller than the
+ratings) and otherwise joins with skewed partitions split, so a member or film
+holding a large share of the ratings never lands in one task; the sums per key
+are reduced in each task before the shuffle. Each sweep computes the film biases
 inline and writes the member biases to the checkpoint folder, so the plan does
 not grow with the number of sweeps; the last film biases are recomputed from the
 member biases of the sweep before.
@@ -72,17 +75,15 @@ def fit_biases(
     """Fit mu, b_i and b_u on ``ratings`` (groups..., user_id, item_id, rating)."""
     spark = ratings.sparkSession
     g = list(groups)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = ratings.select(*g, "user_id", "item_id", F.col("rating").cast("double").alias("r"))
     means = materialize(r.groupBy(*g).agg(F.avg("r").alias("mu"), F.count(F.lit(1)).alias("n")), "bias-means")
     with_mu = with_group_mean(r, means, g)
-    by_user = with_mu.repartition(parts, *g, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_item = with_mu.repartition(parts, *g, "item_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rated = with_mu.persist(StorageLevel.MEMORY_AND_DISK)
     def item_step(users: DataFrame | None) -> DataFrame:
         if users is None:
-            resid = by_item.withColumn("_res", F.col("r") - F.col("mu"))
+            resid = rated.withColumn("_res", F.col("r") - F.col("mu"))
         else:
-            resid = by_user.join(users.select(*g, "user_id", "b_u"), [*g, "user_id"]).withColumn(
+            resid = rated.join(users.select(*g, "user_id", "b_u"), [*g, "user_id"]).withColumn(
                 "_res", F.col("r") - F.col("mu") - F.col("b_u")
             )
         return resid.groupBy(*g, "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
@@ -90,7 +91,7 @@ def fit_biases(
         )
 
     def user_step(items: DataFrame) -> DataFrame:
-        resid = by_item.join(items.select(*g, "item_id", "b_i"), [*g, "item_id"]).withColumn(
+        resid = rated.join(items.select(*g, "item_id", "b_i"), [*g, "item_id"]).withColumn(
             "_res", F.col("r") - F.col("mu") - F.col("b_i")
         )
         return resid.groupBy(*g, "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
@@ -105,6 +106,5 @@ def fit_biases(
             users = materialize(user_step(item_step(users)), "bias-users")
         items = materialize(item_step(previous), "bias-items")
     finally:
-        by_user.unpersist()
-        by_item.unpersist()
+        rated.unpersist()
     return BiasModel(means=means, items=items, users=users, groups=g)
