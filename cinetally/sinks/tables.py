@@ -62,13 +62,20 @@ class ResultTable:
         return bool(self._complete(_VERSION) or self._complete(_PART))
 
     # ---- reading ------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The table's rows: the newest complete version and the parts after it."""
-        versions = self._complete_folders(_VERSION)
+    def has_part(self, number: int) -> bool:
+        return number in self._complete(_PART)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table's rows: the newest complete version and the parts after it.
+
+        ``upto`` reads the table as it was after part ``upto``: versions and parts
+        with larger numbers are ignored.
+        """
+        versions = {n: v for n, v in self._complete_folders(_VERSION).items() if upto is None or n <= upto}
         base = max(versions) if versions else 0
         paths = [f"{self.path}/{versions[base]}"] if versions else []
         parts = self._complete_folders(_PART)
-        paths += [f"{self.path}/{parts[n]}" for n in sorted(parts) if n > base]
+        paths += [f"{self.path}/{parts[n]}" for n in sorted(parts) if n > base and (upto is None or n <= upto)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -199,13 +206,23 @@ class KeyedTable:
         self.newest_first = list(newest_first)
         self.compact_every = compact_every
 
-    def read(self) -> DataFrame:
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Newest row per key, optionally as of part ``upto``."""
         from cinetally.operators.ranking import latest_per_key
 
-        rows = self.table.read()
+        rows = self.table.read(upto)
         cols = rows.columns
         return latest_per_key(rows, self.keys, self.newest_first).select(*cols)
 
+    def read_keys(self, keys: DataFrame, upto: int | None = None) -> DataFrame:
+        """Newest row of each key present in ``keys``; rows of other keys are dropped before the merge."""
+        from cinetally.operators.ranking import latest_per_key
+
+        rows = self.table.read(upto)
+        cols = rows.columns
+        wanted = rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        return latest_per_key(wanted, self.keys, self.newest_first).select(*cols)
+
     def merge_batch(self, df: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch (idempotent per ``batch_id``); compact now and then."""
         from cinetally.operators.ranking import latest_per_key
