@@ -264,3 +264,36 @@ def article_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("post_url").alias("urls"),
         F.count_distinct(F.lower("company")).alias("companies"),
     )
+
+
+def watchlist_hit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active watchlist keyword: runs that searched it, runs where it had hits, ingested articles.
+
+    Responses match a keyword case-insensitively, since a few are sent in another
+    case. ``last_hit_day`` is the UTC day of the latest request that returned a hit.
+    Keywords that were never searched still appear, with zero counts.
+    """
+    watch = read_table(spark, data_dir, "watchlist").filter(F.col("active")).select(
+        "keyword_id", "keyword", F.lower("keyword").alias("_k"))
+    responses = read_table(spark, data_dir, "search_responses")
+    checked = checked_responses(responses)
+    n_hits = F.coalesce(F.size(F.col("parsed.matches")), F.lit(0))
+    searched = checked.select(
+        F.lower("keyword").alias("_k"), "run_id",
+        F.when(F.col("reason").isNull() & (n_hits > 0), F.col("run_id")).alias("_hit_run"),
+        F.when(F.col("reason").isNull() & (n_hits > 0), utc_date_of_timestamp(F.col("requested_at"))).alias("_day"),
+    ).groupBy("_k").agg(
+        F.count_distinct("run_id").alias("runs_searched"),
+        F.count_distinct("_hit_run").alias("runs_with_hits"),
+        F.max("_day").alias("last_hit_day"),
+    )
+    records = article_records(parse_search_hits(responses, cap=HITS_PER_KEYWORD)[0])
+    ingested = records.groupBy(F.lower("company").alias("_k")).agg(F.count(F.lit(1)).alias("articles"))
+    out = watch.join(searched, "_k", "left").join(ingested, "_k", "left")
+    return out.select(
+        "keyword_id", "keyword",
+        F.coalesce("runs_searched", F.lit(0)).alias("runs_searched"),
+        F.coalesce("runs_with_hits", F.lit(0)).alias("runs_with_hits"),
+        F.coalesce("articles", F.lit(0)).alias("articles"),
+        "last_hit_day",
+    )

@@ -48,3 +48,16 @@ SELECT source_host, day, count(*) AS requests,
        count(*) FILTER (WHERE usable AND n_hits = 0) AS empty,
        CAST(coalesce(sum(n_hits) FILTER (WHERE usable), 0) AS BIGINT) AS hits
 FROM sized GROUP BY 1, 2"""
+
+WATCHLIST_HIT_COVERAGE_SQL = f"""WITH {ARTICLE_RECORDS_CTE},
+searched AS (
+  SELECT lower(c.keyword) AS k, count(DISTINCT c.run_id) AS runs_searched,
+         count(DISTINCT CASE WHEN c.usable AND coalesce(len(u.m), 0) > 0 THEN c.run_id END) AS runs_with_hits,
+         max(CASE WHEN c.usable AND coalesce(len(u.m), 0) > 0 THEN CAST(timezone('UTC', c.requested_at) AS DATE) END)
+           AS last_hit_day
+  FROM checked c LEFT JOIN usable u ON u.response_id = c.response_id GROUP BY 1),
+ingested AS (SELECT lower(company) AS k, count(*) AS articles FROM numbered GROUP BY 1)
+SELECT w.keyword_id, w.keyword, coalesce(s.runs_searched, 0) AS runs_searched,
+       coalesce(s.runs_with_hits, 0) AS runs_with_hits, coalesce(i.articles, 0) AS articles, s.last_hit_day
+FROM watchlist w LEFT JOIN searched s ON s.k = lower(w.keyword) LEFT JOIN ingested i ON i.k = lower(w.keyword)
+WHERE w.active"""

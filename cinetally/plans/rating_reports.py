@@ -325,3 +325,21 @@ def rating_reports_daily_run(spark: SparkSession, data_dir: str, out_dir: str |
     for c in counted[1:]:
         out = out.unionByName(c)
     return out
+
+
+STARS = [1, 2, 3, 4, 5]
+
+
+def item_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated film: how many current ratings gave each of one to five stars, and the total.
+
+    A pivot over the five fixed star values, so the output width never depends on the data.
+    """
+    cur = current_ratings_from(spark, data_dir)
+    counts = cur.groupBy("item_id").pivot("rating", [float(s) for s in STARS]).agg(F.count(F.lit(1)))
+    stars = [F.coalesce(F.col(f"`{float(s)}`"), F.lit(0)).alias(f"stars_{s}") for s in STARS]
+    out = counts.select("item_id", *stars)
+    total = out["stars_1"]
+    for s in STARS[1:]:
+        total = total + out[f"stars_{s}"]
+    return out.withColumn("ratings", total)

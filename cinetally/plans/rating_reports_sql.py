@@ -110,3 +110,8 @@ SELECT item_id, day, ratings, avg_rating,
        CAST(sum(ratings) OVER (PARTITION BY item_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             AS BIGINT) AS cumulative_ratings
 FROM daily"""
+
+ITEM_RATING_HISTOGRAM_SQL = f"""WITH {CURRENT_RATINGS_CTE}
+SELECT item_id, """ + ", ".join(f"count(*) FILTER (WHERE rating = {s}) AS stars_{s}" for s in range(1, 6)) + """,
+       count(*) AS ratings
+FROM current_ratings GROUP BY item_id"""
