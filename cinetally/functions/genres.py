@@ -22,3 +22,8 @@ def bad_flag_count(flag_cols: Sequence[str] = GENRES) -> Column:
     for t in terms[1:]:
         total = total + t
     return total.cast("int")
+
+
+def flag_columns(columns: Sequence[str], first: int = 5) -> list[str]:
+    """The genre flag columns of a film table: every column from position ``first`` on."""
+    return list(columns[first:])
