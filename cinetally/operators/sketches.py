@@ -1,7 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), one fixed-size
-  register array per group, merged map-side;
+* distinct counts: DataSketches HyperLogLog (``hll_sketch_agg``), merged map-side.
+  A sketch keeps exact hash coupons while a group is small and turns into a
+  dense register array only as it grows, so small groups are (almost) exact and
+  large ones have a relative standard error of about 1.04 / sqrt(2^lg_k);
 * quantiles: Greenwald-Khanna (``percentile_approx``);
 * heavy hitters: a Misra-Gries summary of ``k`` counters per partition. Each
   summary undercounts any value by at most (partition rows)/(k+1); summaries
@@ -19,9 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01, out: str = "estimate"):
-    """Estimated number of distinct ``value`` per group (relative standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(out))
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 16, out: str = "estimate"):
+    """Estimated number of distinct ``value`` per group (HLL sketch with 2^lg_k registers).
+
+    lg_k = 16 gives about 0.4% relative standard error for large groups.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
+    return df.groupBy(*keys).agg(est.alias(out))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:

@@ -10,10 +10,14 @@ from cinetally.plans.loads import current_ratings_from, valid_ratings
 from cinetally.sources.tables import read_table
 
 
-def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per film over all valid feed lines (HyperLogLog++)."""
+def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct raters per film over all valid feed lines (HyperLogLog sketches).
+
+    With lg_k = 16 the relative standard error is about 0.4%, so the 3% bound is
+    about seven standard errors; small films are counted almost exactly.
+    """
     valid = valid_ratings(read_table(spark, data_dir, "ratings"))
-    return approx_distinct(valid, ["item_id"], "user_id", rsd, "raters_estimate")
+    return approx_distinct(valid, ["item_id"], "user_id", lg_k, "raters_estimate")
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
