@@ -65,19 +65,77 @@ def with_group_mean(rows: DataFrame, means: DataFrame, groups: Sequence[str]) ->
     return rows.join(F.broadcast(means.select(*g, "mu")), g, "left")
 
 
+def _shrinkage(df: DataFrame, groups: list[str], key: str, value: str) -> DataFrame:
+    """Per group: noise variance / variance of the true per-key means (method of moments).
+
+    The within-key variance is pooled; the between-key variance is the variance of
+    the key means less the part the noise explains. Clamped to [1, 1000].
+    """
+    per_key = df.groupBy(*groups, key).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_m"), F.sum(F.col(value) * F.col(value)).alias("_ss")
+    )
+    stats = per_key.groupBy(*groups).agg(
+        ((F.sum("_ss") - F.sum(F.col("_n") * F.col("_m") * F.col("_m")))
+         / F.greatest(F.sum("_n") - F.count(F.lit(1)), F.lit(1))).alias("_within"),
+        F.var_pop("_m").alias("_var_means"),
+        F.avg(F.lit(1.0) / F.col("_n")).alias("_inv_n"),
+    )
+    between = F.col("_var_means") - F.col("_within") * F.col("_inv_n")
+    ratio = F.col("_within") / F.greatest(between, F.lit(1e-9))
+    return stats.select(*groups, F.least(F.greatest(ratio, F.lit(1.0)), F.lit(1000.0)).alias("_d"))
+
+
+def estimate_dampings(ratings: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Empirical-Bayes damping counts per group: ``item_damping``, ``user_damping``.
+
+    Film damping compares rating noise within films with the spread of true film
+    means; member damping does the same for members on what film effects leave.
+    Only aggregates are computed; the result has one row per group.
+    """
+    g = list(groups)
+    r = ratings.select(*g, "user_id", "item_id", F.col("rating").cast("double").alias("r"))
+    r = r.join(F.broadcast(r.groupBy(*g).agg(F.avg("r").alias("mu"))), g) if g else r.withColumn(
+        "mu", F.lit(r.agg(F.avg("r")).first()[0]))
+    r = r.withColumn("_c", F.col("r") - F.col("mu"))
+    item_d = _shrinkage(r, g, "item_id", "_c").withColumnRenamed("_d", "item_damping")
+    item_means = r.groupBy(*g, "item_id").agg(F.sum("_c").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    item_b = item_means.join(F.broadcast(item_d), g) if g else item_means.withColumn(
+        "item_damping", F.lit(item_d.first()[0]))
+    item_b = item_b.select(*g, "item_id", (F.col("_s") / (F.col("item_damping") + F.col("_n"))).alias("_bi"))
+    resid = r.join(item_b, [*g, "item_id"]).withColumn("_e", F.col("_c") - F.col("_bi"))
+    user_d = _shrinkage(resid, g, "user_id", "_e").withColumnRenamed("_d", "user_damping")
+    if not g:
+        return item_d.withColumn("user_damping", F.lit(user_d.first()[0]))
+    return item_d.join(user_d, g)
+
+
 def fit_biases(
     ratings: DataFrame,
     groups: Sequence[str] = (),
     sweeps: int = 10,
-    item_damping: float = 25.0,
-    user_damping: float = 10.0,
+    item_damping: float | None = 25.0,
+    user_damping: float | None = 10.0,
 ) -> BiasModel:
-    """Fit mu, b_i and b_u on ``ratings`` (groups..., user_id, item_id, rating)."""
-    spark = ratings.sparkSession
+    """Fit mu, b_i and b_u on ``ratings`` (groups..., user_id, item_id, rating).
+
+    A damping of ``None`` is estimated per group from the ratings by
+    :func:`estimate_dampings`.
+    """
     g = list(groups)
     r = ratings.select(*g, "user_id", "item_id", F.col("rating").cast("double").alias("r"))
     means = materialize(r.groupBy(*g).agg(F.avg("r").alias("mu"), F.count(F.lit(1)).alias("n")), "bias-means")
     with_mu = with_group_mean(r, means, g)
+    if item_damping is None or user_damping is None:
+        damp = materialize(estimate_dampings(ratings, g), "bias-dampings")
+        with_mu = with_mu.join(F.broadcast(damp), g) if g else with_mu.withColumns(
+            {c: F.lit(v) for c, v in damp.first().asDict().items()})
+        if item_damping is not None:
+            with_mu = with_mu.withColumn("item_damping", F.lit(float(item_damping)))
+        if user_damping is not None:
+            with_mu = with_mu.withColumn("user_damping", F.lit(float(user_damping)))
+    else:
+        with_mu = with_mu.withColumns({"item_damping": F.lit(float(item_damping)),
+                                       "user_damping": F.lit(float(user_damping))})
     rated = with_mu.persist(StorageLevel.MEMORY_AND_DISK)
     def item_step(users: DataFrame | None) -> DataFrame:
         if users is None:
@@ -86,17 +144,17 @@ def fit_biases(
             resid = rated.join(users.select(*g, "user_id", "b_u"), [*g, "user_id"]).withColumn(
                 "_res", F.col("r") - F.col("mu") - F.col("b_u")
             )
-        return resid.groupBy(*g, "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
-            *g, "item_id", "n", (F.col("_s") / (F.lit(item_damping) + F.col("n"))).alias("b_i")
-        )
+        return resid.groupBy(*g, "item_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s"), F.max("item_damping").alias("_d")
+        ).select(*g, "item_id", "n", (F.col("_s") / (F.col("_d") + F.col("n"))).alias("b_i"))
 
     def user_step(items: DataFrame) -> DataFrame:
         resid = rated.join(items.select(*g, "item_id", "b_i"), [*g, "item_id"]).withColumn(
             "_res", F.col("r") - F.col("mu") - F.col("b_i")
         )
-        return resid.groupBy(*g, "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s")).select(
-            *g, "user_id", "n", (F.col("_s") / (F.lit(user_damping) + F.col("n"))).alias("b_u")
-        )
+        return resid.groupBy(*g, "user_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("_res").alias("_s"), F.max("user_damping").alias("_d")
+        ).select(*g, "user_id", "n", (F.col("_s") / (F.col("_d") + F.col("n"))).alias("b_u"))
 
     try:
         previous = None
