@@ -82,10 +82,14 @@ def test_recommendations_against_brute_force(spark):
         assert [i for _, i in sorted(got[u])] == want
 
 
-def test_rating_models_beat_item_mean(spark, sf001):
-    for row in models.rating_model_kfold_eval(spark, sf001).collect():
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_rating_models_beat_item_mean(spark, data_root, scale):
+    import os
+
+    data = os.path.join(data_root, scale)
+    for row in models.rating_model_kfold_eval(spark, data).collect():
         assert row.rmse <= row.baseline_rmse
-    rows = models.rating_model_holdout_eval(spark, sf001).collect()
+    rows = models.rating_model_holdout_eval(spark, data).collect()
     assert {r.holdout for r in rows} == {"a", "b"}
     assert all(r.rmse <= r.baseline_rmse for r in rows)
 
@@ -101,3 +105,10 @@ def test_sentiment_eval_counts(spark, sf001):
     if row.test_rows >= 50:
         assert row.auc >= 0.8
     assert data.filter(F.col("url").endswith("/")).count() == data.count()
+
+
+def test_sentiment_auc_at_larger_scale(spark, data_root):
+    import os
+
+    row = sentiment.sentiment_model_eval(spark, os.path.join(data_root, "sf0.1")).first()
+    assert row.test_rows >= 50 and row.auc >= 0.8
