@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinetally.config import table_path
 from cinetally.plans.loads import clean_members, current_ratings_from
