@@ -308,11 +308,16 @@ def similar_items_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------- daily run
-def rating_reports_daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rating_reports_daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             run_date=None) -> DataFrame:
     """The four rating reports in order, each writing its result table.
 
-    Returns one row per report with the rows it produced.
+    Returns one row per report with the rows it produced. With ``run_date`` (a
+    ``datetime.date``), a Saturday or Sunday runs nothing and returns no rows, as
+    the daily run happens on working days only.
     """
+    if run_date is not None and run_date.weekday() >= 5:
+        return spark.createDataFrame([], "report STRING, rows BIGINT")
     results = [
         ("occupation_mean_age", occupation_mean_age_report(spark, data_dir, out_dir)),
         ("top_20_highest_rated_movies", top_rated_items_report(spark, data_dir, out_dir)),

@@ -122,3 +122,15 @@ def test_similarity_thresholds(spark):
     stats = {r.item_id: r for r in co_rating_stats(current_ratings_of(ratings_df(spark, rows)), [12]).collect()}
     assert stats[30].similarity == pytest.approx(0.95) and stats[30].similarity >= 0.95
     assert similar_items(current_ratings_of(ratings_df(spark, [(1, 13, 5)])), 12).count() == 0
+
+
+def test_daily_run_skips_weekends(spark, sf0001, out_dir):
+    import datetime as dt
+
+    from cinetally.plans.rating_reports import rating_reports_daily_run
+
+    assert rating_reports_daily_run(spark, sf0001, out_dir, run_date=dt.date(2024, 1, 6)).count() == 0
+    rows = {r.report: r.rows for r in rating_reports_daily_run(spark, sf0001, out_dir,
+                                                                run_date=dt.date(2024, 1, 8)).collect()}
+    assert set(rows) == {"occupation_mean_age", "top_20_highest_rated_movies", "top_genres_by_occupation_age_group",
+                         "similar_movies_to_movie_id_12"}
