@@ -145,17 +145,22 @@ def article_records_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_records(first_hits(spark, data_dir))
 
 
-def ingest_rows(responses: DataFrame, pages: DataFrame, n: int = HITS_PER_KEYWORD) -> DataFrame:
-    """Scored article rows of every run, with ``position`` kept for ordering the append."""
+def ingest_rows(responses: DataFrame, pages: DataFrame, n: int = HITS_PER_KEYWORD,
+                texts: DataFrame | None = None) -> DataFrame:
+    """Scored article rows of every run, with ``position`` kept for ordering the append.
+
+    ``texts`` may carry already extracted page texts (``url, article``).
+    """
     records = article_records(parse_search_hits(responses, cap=n)[0])
-    texts = page_texts(pages).select(F.col("url").alias("post_url"), "article")
+    texts = (texts if texts is not None else page_texts(pages)).select(F.col("url").alias("post_url"), "article")
     rows = records.join(texts, "post_url", "left")
     return rows.withColumn("sentiment_score", placeholder_score("title", "article"))
 
 
-def run_ingest(spark: SparkSession, responses: DataFrame, pages: DataFrame, table: ResultTable) -> DataFrame:
+def run_ingest(spark: SparkSession, responses: DataFrame, pages: DataFrame, table: ResultTable,
+               texts: DataFrame | None = None) -> DataFrame:
     """Append the scored rows to ``table`` in position order; an empty input writes nothing."""
-    rows = materialize(ingest_rows(responses, pages).select("position", *ARTICLE_COLUMNS))
+    rows = materialize(ingest_rows(responses, pages, texts=texts).select("position", *ARTICLE_COLUMNS))
     if rows.isEmpty():
         return rows.select(*ARTICLE_COLUMNS)
     append_with_ids(table, rows.select(*ARTICLE_COLUMNS, "position"), ["run_id", "position"])
@@ -170,10 +175,11 @@ def article_ingest_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     ResultTable(spark, table_path(spark, "search_quarantine", out_dir), QUARANTINED_RESPONSES).append(
         checked.filter(F.col("reason").isNotNull()).drop("parsed")
     )
-    missing = page_texts(pages).filter(F.col("error").isNotNull()).select("url", "page_id", "fetched_at", "error")
+    texts = materialize(page_texts(pages), "page-texts")
+    missing = texts.filter(F.col("error").isNotNull()).select("url", "page_id", "fetched_at", "error")
     ResultTable(spark, table_path(spark, "pages_without_content", out_dir), MISSING_CONTENT).append(missing)
     table = ResultTable(spark, table_path(spark, "news_sentiments", out_dir), ARTICLE_TABLE)
-    return run_ingest(spark, responses, pages, table)
+    return run_ingest(spark, responses, pages, table, texts)
 
 
 def article_store_as_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
