@@ -105,8 +105,16 @@ class ResultTable:
         if number is None:
             self._write(df, _VERSION)
         elif number not in self._complete(_VERSION):
-            cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-            df.select(*cols).write.mode("errorifexists").parquet(f"{self.path}/{_VERSION}{number:06d}")
+            self._write_attempt(df, _VERSION, number)
+
+    def _write_attempt(self, df: DataFrame, prefix: str, number: int) -> None:
+        """Write folder ``number``; a failed earlier attempt stays in place and this one gets a ``-k`` suffix."""
+        names = files.list_subfolders(self.spark, self.path)
+        stem = f"{prefix}{number:06d}"
+        attempt = sum(1 for n in names if n == stem or n.startswith(stem + "-"))
+        suffix = f"-{attempt + 1}" if attempt else ""
+        cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.path}/{stem}{suffix}")
 
     def write_part_once(self, df: DataFrame, number: int) -> bool:
         """Write part ``number`` unless a complete copy exists; returns whether it wrote.
@@ -117,11 +125,7 @@ class ResultTable:
         """
         if number in self._complete(_PART):
             return False
-        names = files.list_subfolders(self.spark, self.path)
-        attempt = sum(1 for n in names if n == f"{_PART}{number:06d}" or n.startswith(f"{_PART}{number:06d}-"))
-        suffix = f"-{attempt + 1}" if attempt else ""
-        cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        df.select(*cols).write.mode("errorifexists").parquet(f"{self.path}/{_PART}{number:06d}{suffix}")
+        self._write_attempt(df, _PART, number)
         return True
 
 

@@ -106,3 +106,15 @@ def test_daily_interval_raise_and_drop(spark):
         spark.createDataFrame(rows, "run_id BIGINT, first_request TIMESTAMP")).collect()}
     assert set(got) == {1, 2}
     assert got[1][0] == dt.datetime(2025, 3, 1) and got[2][1] - got[2][0] == dt.timedelta(days=1)
+
+
+def test_failed_attempt_is_left_and_ignored(spark, out_dir):
+    path = os.path.join(out_dir, "t")
+    table = ResultTable(spark, path, "k STRING, v BIGINT")
+    os.makedirs(os.path.join(path, "part=000001"))
+    with open(os.path.join(path, "part=000001", "part-0.parquet"), "w") as f:
+        f.write("not parquet, left by a failed write")
+    assert table.read().count() == 0
+    assert table.write_part_once(spark.createDataFrame([("a", 1)], "k STRING, v BIGINT"), 1)
+    assert not table.write_part_once(spark.createDataFrame([("a", 1)], "k STRING, v BIGINT"), 1)
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
