@@ -41,12 +41,12 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
