@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.lineage import materialize
+from cinetally.operators.lineage import materialize, small_side
 
 
 @dataclass
@@ -57,12 +57,15 @@ class BiasModel:
 
 
 def with_group_mean(rows: DataFrame, means: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Attach ``mu`` from ``means``; the means table has one row per group, so it is broadcast."""
+    """Attach ``mu`` from ``means`` (one row per group): a literal for one model, else a join.
+
+    The means table is broadcast by hint only after its row count is checked.
+    """
     g = list(groups)
     if not g:
         mu = means.select("mu").first()
         return rows.withColumn("mu", F.lit(mu[0] if mu else None).cast("double"))
-    return rows.join(F.broadcast(means.select(*g, "mu")), g, "left")
+    return rows.join(small_side(means.select(*g, "mu"), means.count()), g, "left")
 
 
 def _shrinkage(df: DataFrame, groups: list[str], key: str, value: str) -> DataFrame:
@@ -94,12 +97,17 @@ def estimate_dampings(ratings: DataFrame, groups: Sequence[str] = ()) -> DataFra
     """
     g = list(groups)
     r = ratings.select(*g, "user_id", "item_id", F.col("rating").cast("double").alias("r"))
-    r = r.join(F.broadcast(r.groupBy(*g).agg(F.avg("r").alias("mu"))), g) if g else r.withColumn(
-        "mu", F.lit(r.agg(F.avg("r")).first()[0]))
+    if g:
+        group_means = materialize(r.groupBy(*g).agg(F.avg("r").alias("mu")), "group-means")
+        n_groups = group_means.count()
+        r = r.join(small_side(group_means, n_groups), g)
+    else:
+        n_groups = 1
+        r = r.withColumn("mu", F.lit(r.agg(F.avg("r")).first()[0]))
     r = r.withColumn("_c", F.col("r") - F.col("mu"))
     item_d = _shrinkage(r, g, "item_id", "_c").withColumnRenamed("_d", "item_damping")
     item_means = r.groupBy(*g, "item_id").agg(F.sum("_c").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    item_b = item_means.join(F.broadcast(item_d), g) if g else item_means.withColumn(
+    item_b = item_means.join(small_side(item_d, n_groups), g) if g else item_means.withColumn(
         "item_damping", F.lit(item_d.first()[0]))
     item_b = item_b.select(*g, "item_id", (F.col("_s") / (F.col("item_damping") + F.col("_n"))).alias("_bi"))
     resid = r.join(item_b, [*g, "item_id"]).withColumn("_e", F.col("_c") - F.col("_bi"))
@@ -127,7 +135,7 @@ def fit_biases(
     with_mu = with_group_mean(r, means, g)
     if item_damping is None or user_damping is None:
         damp = materialize(estimate_dampings(ratings, g), "bias-dampings")
-        with_mu = with_mu.join(F.broadcast(damp), g) if g else with_mu.withColumns(
+        with_mu = with_mu.join(small_side(damp, damp.count()), g) if g else with_mu.withColumns(
             {c: F.lit(v) for c, v in damp.first().asDict().items()})
         if item_damping is not None:
             with_mu = with_mu.withColumn("item_damping", F.lit(float(item_damping)))

@@ -21,3 +21,18 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = f"{checkpoint_root(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Largest row count a per-group table may have to be broadcast by hint.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def small_side(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when its known row count is at most ``max_rows``.
+
+    Beyond that the join is left to adaptive execution, which broadcasts only on
+    measured size and otherwise shuffles with skew splitting.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if rows <= max_rows else df
