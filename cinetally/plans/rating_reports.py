@@ -62,11 +62,15 @@ def occupation_mean_age(members: DataFrame) -> DataFrame:
 
 
 def occupation_mean_age_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mean member age per occupation, upserted on occupation with stable ids."""
+    """Mean member age per occupation, upserted on occupation with stable ids.
+
+    The NULL occupation is matched like any other key, so running the job twice
+    leaves the same table.
+    """
     report = materialize(occupation_mean_age(clean_members(read_table(spark, data_dir, "members"))))
     table = ResultTable(spark, table_path(spark, "occupation_mean_age", out_dir),
                         "id BIGINT, occupation STRING, mean_age DOUBLE")
-    upsert(table, report, ["occupation"], [F.col("occupation").asc_nulls_last()])
+    upsert(table, report, ["occupation"], [F.col("occupation").asc_nulls_last()], null_matches=True)
     return report.orderBy(F.col("occupation").asc_nulls_first())
 
 

@@ -148,24 +148,30 @@ def merge_keyed(
     keys: Sequence[str],
     order_col: str,
     id_col: str = "id",
+    null_matches: bool = False,
 ) -> DataFrame:
     """Upsert ``batch`` into ``old`` on ``keys``, keeping ids stable.
 
     Matching rows take the batch's values and keep their id; new keys get ids from
     ``max(id) + 1`` on, in ``order_col`` order; old rows absent from the batch stay.
-    A NULL key never matches, as under a unique constraint. Raises if the batch
-    repeats a key.
+    By default a NULL key never matches, as under a unique constraint; with
+    ``null_matches`` NULL equals NULL, so a rerun of the same batch changes
+    nothing. Raises if the batch repeats a key.
     """
     non_null = F.lit(True)
-    for k in keys:
-        non_null = non_null & F.col(k).isNotNull()
+    if not null_matches:
+        for k in keys:
+            non_null = non_null & F.col(k).isNotNull()
     dup = batch.filter(non_null).groupBy(*keys).count().filter("count > 1")
     if dup.limit(1).count():
         raise ValueError(f"batch repeats a key of {list(keys)}")
     value_cols = [c for c in batch.columns if c not in keys]
     b = batch.alias("b")
     o = old.select(id_col, *keys).alias("o")
-    cond = [F.col(f"b.{k}") == F.col(f"o.{k}") for k in keys]
+    if null_matches:
+        cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"b.{k}") == F.col(f"o.{k}") for k in keys]
     matched = b.join(o, cond, "left").select(*[F.col(f"b.{c}") for c in batch.columns], F.col(f"o.{id_col}"))
     top = _max_id(old, id_col)
     fresh = with_ordinal(matched.filter(F.col(id_col).isNull()).drop(id_col), order_col, "_ord")
@@ -176,10 +182,11 @@ def merge_keyed(
     return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(fresh.select(*cols))
 
 
-def upsert(table: ResultTable, batch: DataFrame, keys: Sequence[str], order_col: str, id_col: str = "id") -> None:
+def upsert(table: ResultTable, batch: DataFrame, keys: Sequence[str], order_col: str, id_col: str = "id",
+           null_matches: bool = False) -> None:
     """Merge ``batch`` into ``table`` and write the result as the table's next version."""
     table.ensure()
-    table.replace_with(merge_keyed(table.read(), batch, keys, order_col, id_col))
+    table.replace_with(merge_keyed(table.read(), batch, keys, order_col, id_col, null_matches))
 
 
 def text_column(df: DataFrame, name: str, double_cols: Sequence[str] = ()) -> Column:

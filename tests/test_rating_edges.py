@@ -134,3 +134,16 @@ def test_daily_run_skips_weekends(spark, sf0001, out_dir):
                                                                 run_date=dt.date(2024, 1, 8)).collect()}
     assert set(rows) == {"occupation_mean_age", "top_20_highest_rated_movies", "top_genres_by_occupation_age_group",
                          "similar_movies_to_movie_id_12"}
+
+
+def test_occupation_report_rerun_leaves_same_table(spark, sf0001, out_dir):
+    from cinetally.config import table_path
+    from cinetally.plans.rating_reports import occupation_mean_age_report
+    from cinetally.sinks.tables import ResultTable
+
+    occupation_mean_age_report(spark, sf0001, out_dir)
+    table = ResultTable(spark, table_path(spark, "occupation_mean_age", out_dir),
+                        "id BIGINT, occupation STRING, mean_age DOUBLE")
+    once = sorted((r.id, r.occupation or "", r.mean_age) for r in table.read().collect())
+    occupation_mean_age_report(spark, sf0001, out_dir)
+    assert sorted((r.id, r.occupation or "", r.mean_age) for r in table.read().collect()) == once

@@ -118,3 +118,15 @@ def test_failed_attempt_is_left_and_ignored(spark, out_dir):
     assert table.write_part_once(spark.createDataFrame([("a", 1)], "k STRING, v BIGINT"), 1)
     assert not table.write_part_once(spark.createDataFrame([("a", 1)], "k STRING, v BIGINT"), 1)
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+
+
+def test_null_safe_upsert_is_idempotent(spark, out_dir):
+    table = ResultTable(spark, os.path.join(out_dir, "t"), TABLE)
+    batch = spark.createDataFrame([("a", 1), (None, 2)], "k STRING, v BIGINT")
+    order = [F.col("k").asc_nulls_last()]
+    upsert(table, batch, ["k"], order, null_matches=True)
+    first = sorted((r.k or "", r.id, r.v) for r in table.read().collect())
+    upsert(table, spark.createDataFrame([("a", 1), (None, 3)], "k STRING, v BIGINT"), ["k"], order,
+           null_matches=True)
+    assert sorted((r.k or "", r.id, r.v) for r in table.read().collect()) == [("", 2, 3), ("a", 1, 1)]
+    assert first == [("", 2, 2), ("a", 1, 1)]
