@@ -130,3 +130,27 @@ def test_null_safe_upsert_is_idempotent(spark, out_dir):
            null_matches=True)
     assert sorted((r.k or "", r.id, r.v) for r in table.read().collect()) == [("", 2, 3), ("a", 1, 1)]
     assert first == [("", 2, 2), ("a", 1, 1)]
+
+
+def test_delimited_round_trip_and_flag_columns(spark, out_dir):
+    from cinetally.functions.genres import flag_columns
+    from cinetally.sources.tables import GENRES
+
+    items = spark.createDataFrame(
+        [(77, "Paper Kite (1990)", "01-Jan-1990", None, "http://films.example.org/77", *([0, 1] + [0] * 17)),
+         (78, None, None, None, None, *([1] + [0] * 18))],
+        delimited.ITEM_FILE,
+    )
+    path = os.path.join(out_dir, "items")
+    delimited.write_delimited(items, path, "|")
+    back = delimited.read_items(spark, path, encoding="UTF-8")
+    assert sorted(back.collect()) == sorted(items.collect())
+    assert flag_columns(back.columns) == GENRES
+
+
+def test_score_text_with_a_native_scorer(spark):
+    from cinetally.functions.text import md5_unit_interval, placeholder_score, score_text
+
+    df = spark.createDataFrame([("T", "Body"), ("T", None)], "title STRING, article STRING")
+    scored = score_text(df, md5_unit_interval).select("sentiment_score", placeholder_score("title", "article"))
+    assert all(r[0] == r[1] for r in scored.collect())
