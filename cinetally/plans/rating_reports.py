@@ -352,3 +352,22 @@ def item_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in STARS[1:]:
         total = total + out[f"stars_{s}"]
     return out.withColumn("ratings", total)
+
+
+def genre_rating_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and UTC month: current ratings of its films and their mean, for trend charts.
+
+    Ratings are first counted and summed per film and month, then spread over the
+    film's genres (a film without a flag counts under ''), so the genre expansion
+    multiplies aggregates, not rating rows. ``month`` is the first day of the month.
+    """
+    from cinetally.functions.dates import utc_date_of_seconds
+
+    cur = current_ratings_from(spark, data_dir)
+    per_film = cur.groupBy("item_id", F.trunc(utc_date_of_seconds(F.col("unix_time")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("rating").cast("double")).alias("_s")
+    )
+    per_genre = per_film.join(genre_bridge(read_table(spark, data_dir, "films")), "item_id").groupBy(
+        "genre", "month"
+    ).agg(F.sum("_n").alias("ratings"), F.sum("_s").alias("_s"))
+    return per_genre.select("genre", "month", "ratings", (F.col("_s") / F.col("ratings")).alias("avg_rating"))

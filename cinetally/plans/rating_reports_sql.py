@@ -115,3 +115,9 @@ ITEM_RATING_HISTOGRAM_SQL = f"""WITH {CURRENT_RATINGS_CTE}
 SELECT item_id, """ + ", ".join(f"count(*) FILTER (WHERE rating = {s}) AS stars_{s}" for s in range(1, 6)) + """,
        count(*) AS ratings
 FROM current_ratings GROUP BY item_id"""
+
+GENRE_RATING_TREND_MONTHLY_SQL = f"""WITH {CURRENT_RATINGS_CTE}, {GENRE_BRIDGE_CTE}
+SELECT g.genre, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(r.unix_time / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS ratings, avg(CAST(r.rating AS DOUBLE)) AS avg_rating
+FROM current_ratings r JOIN genre_bridge g ON g.item_id = r.item_id
+GROUP BY 1, 2"""
