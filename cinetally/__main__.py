@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m cinetally JOB DATA_DIR [--out OUT_DIR] [--show N] [--master URL]
-    spark-submit --py-files cinetally.zip -m cinetally JOB DATA_DIR
+    spark-submit --py-files cinetally.zip cinetally/__main__.py JOB DATA_DIR
 
 The job's result is written to ``OUT_DIR/JOB`` as Parquet when ``--out`` is
 given, otherwise its first rows are printed.
