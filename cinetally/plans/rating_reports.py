@@ -61,13 +61,15 @@ def occupation_mean_age(members: DataFrame) -> DataFrame:
     return members.groupBy("occupation").agg(F.avg(F.col("age").cast("double")).alias("mean_age"))
 
 
-def occupation_mean_age_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def occupation_mean_age_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               members: DataFrame | None = None) -> DataFrame:
     """Mean member age per occupation, upserted on occupation with stable ids.
 
     The NULL occupation is matched like any other key, so running the job twice
-    leaves the same table.
+    leaves the same table. ``members`` may carry already cleaned members.
     """
-    report = materialize(occupation_mean_age(clean_members(read_table(spark, data_dir, "members"))))
+    members = members if members is not None else clean_members(read_table(spark, data_dir, "members"))
+    report = materialize(occupation_mean_age(members))
     table = ResultTable(spark, table_path(spark, "occupation_mean_age", out_dir),
                         "id BIGINT, occupation STRING, mean_age DOUBLE")
     upsert(table, report, ["occupation"], [F.col("occupation").asc_nulls_last()], null_matches=True)
@@ -128,10 +130,13 @@ def top_rated(current: DataFrame, films: DataFrame, min_count: int = 35, k: int
 
 
 def top_rated_items_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           min_count: int = 35, k: int = 20) -> DataFrame:
-    """The ``k`` best-rated films with titles, upserted on item_id into the result table."""
-    report = materialize(top_rated(current_ratings_from(spark, data_dir), read_table(spark, data_dir, "films"),
-                                   min_count, k))
+                           min_count: int = 35, k: int = 20, current: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best-rated films with titles, upserted on item_id into the result table.
+
+    ``current`` may carry already computed current ratings.
+    """
+    current = current if current is not None else current_ratings_from(spark, data_dir)
+    report = materialize(top_rated(current, read_table(spark, data_dir, "films"), min_count, k))
     table = ResultTable(spark, table_path(spark, "top_20_highest_rated_movies", out_dir),
                         "id BIGINT, item_id BIGINT, title STRING, rating_count BIGINT, avg_rating DOUBLE")
     upsert(table, report, ["item_id"], "item_id")
@@ -173,18 +178,23 @@ def top_genres(current: DataFrame, members: DataFrame, films: DataFrame) -> Data
 TOP_GENRES_TABLE = "id BIGINT, occupation STRING, age_group STRING, genre STRING, rating_count BIGINT"
 
 
-def top_genres_by_cohort_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Top genre per occupation and age band, appended to the result table."""
-    report = materialize(cohort_genre_report_rows(spark, data_dir))
+def top_genres_by_cohort_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                current: DataFrame | None = None, members: DataFrame | None = None) -> DataFrame:
+    """Top genre per occupation and age band, appended to the result table.
+
+    ``current`` and ``members`` may carry already computed inputs.
+    """
+    report = materialize(cohort_genre_report_rows(spark, data_dir, current, members))
     table = ResultTable(spark, table_path(spark, "top_genres_by_occupation_age_group", out_dir), TOP_GENRES_TABLE)
     append_with_ids(table, report, ["occupation", "age_group", "genre"])
     return report
 
 
-def cohort_genre_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_genre_report_rows(spark: SparkSession, data_dir: str, current: DataFrame | None = None,
+                             members: DataFrame | None = None) -> DataFrame:
     return top_genres(
-        current_ratings_from(spark, data_dir),
-        clean_members(read_table(spark, data_dir, "members")),
+        current if current is not None else current_ratings_from(spark, data_dir),
+        members if members is not None else clean_members(read_table(spark, data_dir, "members")),
         read_table(spark, data_dir, "films"),
     )
 
@@ -301,9 +311,13 @@ def similar_items(current: DataFrame, anchor: int, min_similarity: float = 0.95,
 
 def similar_items_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, anchor: int = 12,
                          min_similarity: float = 0.95, min_co_occurrence: float = 0.5, k: int = 10,
-                         rating_range: float = 4.0) -> DataFrame:
-    """Up to ``k`` films rated alike by the anchor's raters, appended to the result table."""
-    report = materialize(similar_items(current_ratings_from(spark, data_dir), anchor,
+                         rating_range: float = 4.0, current: DataFrame | None = None) -> DataFrame:
+    """Up to ``k`` films rated alike by the anchor's raters, appended to the result table.
+
+    ``current`` may carry already computed current ratings.
+    """
+    current = current if current is not None else current_ratings_from(spark, data_dir)
+    report = materialize(similar_items(current, anchor,
                                        min_similarity, min_co_occurrence, k, rating_range))
     table = ResultTable(spark, table_path(spark, f"similar_movies_to_movie_id_{anchor}", out_dir),
                         "id BIGINT, item_id BIGINT, similarity DOUBLE, co_occurrence DOUBLE")
@@ -316,17 +330,22 @@ def rating_reports_daily_run(spark: SparkSession, data_dir: str, out_dir: str |
                              run_date=None) -> DataFrame:
     """The four rating reports in order, each writing its result table.
 
-    Returns one row per report with the rows it produced. With ``run_date`` (a
+    The current ratings and clean members are computed once and written, and
+    every report reads them, so the feed is aggregated once per run. Returns one
+    row per report with the rows it produced. With ``run_date`` (a
     ``datetime.date``), a Saturday or Sunday runs nothing and returns no rows, as
     the daily run happens on working days only.
     """
     if run_date is not None and run_date.weekday() >= 5:
         return spark.createDataFrame([], "report STRING, rows BIGINT")
+    current = materialize(current_ratings_from(spark, data_dir), "current")
+    members = materialize(clean_members(read_table(spark, data_dir, "members")), "members")
     results = [
-        ("occupation_mean_age", occupation_mean_age_report(spark, data_dir, out_dir)),
-        ("top_20_highest_rated_movies", top_rated_items_report(spark, data_dir, out_dir)),
-        ("top_genres_by_occupation_age_group", top_genres_by_cohort_report(spark, data_dir, out_dir)),
-        ("similar_movies_to_movie_id_12", similar_items_report(spark, data_dir, out_dir)),
+        ("occupation_mean_age", occupation_mean_age_report(spark, data_dir, out_dir, members=members)),
+        ("top_20_highest_rated_movies", top_rated_items_report(spark, data_dir, out_dir, current=current)),
+        ("top_genres_by_occupation_age_group",
+         top_genres_by_cohort_report(spark, data_dir, out_dir, current=current, members=members)),
+        ("similar_movies_to_movie_id_12", similar_items_report(spark, data_dir, out_dir, current=current)),
     ]
     counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
                for name, df in results]
