@@ -6,6 +6,10 @@ bucket bounds from ``approxQuantile``. Each bucket is numbered or scanned in its
 own task, and a bucket table (one row per bucket, so its size is bounded by the
 bucket count and safe to broadcast) carries the totals of all earlier buckets.
 The result is exact; the quantiles only balance the buckets.
+
+Orders that are not one ascending numeric column (text, several columns,
+descending, NULLs placed) take a sort path instead: Spark's range-partitioned
+sort, positions within each sorted partition, and a table of partition totals.
 """
 
 from __future__ import annotations
@@ -17,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 _BUCKET = "_bucket"
 
 
