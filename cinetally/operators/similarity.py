@@ -7,6 +7,9 @@ candidates, and each candidate pair is verified with its exact Jaccard index, so
 every reported pair truly meets the threshold. A pair with Jaccard ``J`` becomes
 a candidate with probability ``1 - (1 - J**rows)**bands``.
 
+A pair that collides in several bands is kept only at its first colliding
+band, so each candidate pair appears once without a separate de-duplication.
+
 Identical texts are first collapsed to one representative, so a text copied many
 times is signed and compared once; its copies are expanded again at the end.
 """
@@ -36,7 +39,7 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def band_buckets(sets: DataFrame, key: str, hashes: str, bands: int, rows: int) -> DataFrame:
-    """``key, _band, _bucket``: one MinHash band signature per band of each set.
+    """``key, _bands, _band, _bucket``: one row per band of each set, with all its band hashes.
 
     Shingle hashes are exploded and each of the ``bands * rows`` hash functions
     is a generated ``min(xxhash64(h, i))`` aggregate, so the signature stays in
@@ -47,7 +50,8 @@ def band_buckets(sets: DataFrame, key: str, hashes: str, bands: int, rows: int)
     exploded = sets.select(key, F.explode(hashes).alias("_h"))
     sig = exploded.groupBy(key).agg(*[F.min(F.xxhash64(F.col("_h"), F.lit(i))).alias(f"_m{i}") for i in range(length)])
     band_hash = [F.xxhash64(F.lit(j), *[F.col(f"_m{j * rows + r}") for r in range(rows)]) for j in range(bands)]
-    return sig.select(key, F.posexplode(F.array(*band_hash)).alias("_band", "_bucket"))
+    banded = sig.select(key, F.array(*band_hash).alias("_bands"))
+    return banded.select(key, "_bands", F.posexplode("_bands").alias("_band", "_bucket"))
 
 
 def near_duplicate_pairs(
@@ -73,9 +77,11 @@ def near_duplicate_pairs(
     banded = band_buckets(sets, "_text", "_sh", bands, rows)
     a = banded.alias("a")
     b = banded.alias("b")
+    same_band = F.zip_with(F.col("a._bands"), F.col("b._bands"), lambda x, y: x == y)
+    first_collision = ~F.exists(F.slice(same_band, 1, F.col("a._band")), lambda e: e)
     candidates = a.join(b, (F.col("a._band") == F.col("b._band")) & (F.col("a._bucket") == F.col("b._bucket"))
-                        & (F.col("a._text") < F.col("b._text"))).select(
-        F.col("a._text").alias("_ta"), F.col("b._text").alias("_tb")).distinct()
+                        & (F.col("a._text") < F.col("b._text"))).filter(first_collision).select(
+        F.col("a._text").alias("_ta"), F.col("b._text").alias("_tb"))
     verified = candidates.join(sets.withColumnRenamed("_text", "_ta").withColumnRenamed("_sh", "_sa"), "_ta").join(
         sets.withColumnRenamed("_text", "_tb").withColumnRenamed("_sh", "_sb"), "_tb"
     ).select("_ta", "_tb", jaccard(F.col("_sa"), F.col("_sb")).alias("jaccard")).filter(
