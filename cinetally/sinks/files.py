@@ -51,3 +51,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(data).decode("utf-8")
     finally:
         stream.close()
+
+
+def folders_with_file(spark: SparkSession, path: str, name: str) -> set[str]:
+    """Names of the folders directly under ``path`` that contain a file ``name``, in one listing."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, path)
+    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*/{name}"))
+    if matches is None:
+        return set()
+    return {m.getPath().getParent().getName() for m in matches}

@@ -40,13 +40,12 @@ class ResultTable:
     def _complete_folders(self, prefix: str) -> dict[int, str]:
         """Number -> first complete folder (retries of a part carry a ``-k`` suffix)."""
         out: dict[int, str] = {}
-        for name in files.list_subfolders(self.spark, self.path):
+        complete = files.folders_with_file(self.spark, self.path, "_SUCCESS")
+        for name in sorted(complete):
             if not name.startswith(prefix):
                 continue
             digits = name[len(prefix):].split("-")[0]
-            if not digits.isdigit() or int(digits) in out:
-                continue
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if digits.isdigit() and int(digits) not in out:
                 out[int(digits)] = name
         return out
 
