@@ -8,6 +8,8 @@ run time from measured sizes; only sides whose size is bounded by a parameter
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -390,3 +392,93 @@ def genre_rating_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         "genre", "month"
     ).agg(F.sum("_n").alias("ratings"), F.sum("_s").alias("_s"))
     return per_genre.select("genre", "month", "ratings", (F.col("_s") / F.col("ratings")).alias("avg_rating"))
+
+
+def _all_anchor_candidates(current: DataFrame, item_n: DataFrame, min_co_occurrence: float) -> DataFrame:
+    """Every (anchor_id, item_id) pair that can reach ``min_co_occurrence``, and no pair per member.
+
+    Prefix filter (as in set-similarity joins): with a fixed global order of
+    members, a film j that shares at least t_a = ceil(min_co_occurrence * n_a)
+    raters with anchor a must share one among the first n_a - t_a + 1 raters of a
+    in that order. Members are ordered by ascending activity, so a member with a
+    large share of all ratings comes last and enters few prefixes. Positions within
+    each anchor come from a range-partitioned global sort, so a film rated by a
+    large share of members is still spread over many tasks.
+    """
+    from cinetally.operators.ordered import with_ordinal
+
+    activity = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
+    keyed = current.select("item_id", "user_id").join(activity, "user_id")
+    numbered = with_ordinal(keyed, ["item_id", "_activity", "user_id"], "_ord")
+    first = numbered.groupBy("item_id").agg(F.min("_ord").alias("_first"))
+    # Required co-raters; a tiny slack keeps floating error from shortening the prefix.
+    need = F.greatest(F.lit(1), F.ceil(F.lit(float(min_co_occurrence)) * F.col("n_anchor") - F.lit(1e-9)))
+    bounds = item_n.select("item_id", "n_anchor", need.alias("_need"))
+    prefix = (
+        numbered.join(first, "item_id").join(bounds, "item_id")
+        .filter(F.col("_ord") - F.col("_first") + 1 <= F.col("n_anchor") - F.col("_need") + 1)
+        .select(F.col("item_id").alias("anchor_id"), "user_id", "_need")
+    )
+    cands = (
+        prefix.join(current.select("user_id", "item_id"), "user_id")
+        .filter(F.col("item_id") != F.col("anchor_id"))
+        .select("anchor_id", "item_id", "_need")
+        .distinct()
+    )
+    # Length filter: j needs at least t_a raters of its own.
+    other_n = item_n.select("item_id", F.col("n_anchor").alias("_n_item"))
+    return cands.join(other_n, "item_id").filter(F.col("_n_item") >= F.col("_need")).select("anchor_id", "item_id")
+
+
+def all_anchor_similar_items(current: DataFrame, min_similarity: float = 0.95, min_co_occurrence: float = 0.5,
+                             k: int = 10, rating_range: float = 4.0) -> DataFrame:
+    """The similar-items report with every film as anchor, exact.
+
+    Candidate pairs come from the prefix filter above. Their co-rating counts
+    and rating differences are then summed in two parts. Members with fewer than
+    H current ratings contribute the pairs of their own films (at most H - 1 per
+    rating, so this part is linear in the ratings), pre-aggregated per pair
+    before the shuffle. Members with H or more ratings (at most N / H of them)
+    are looked up per candidate pair instead of being paired with themselves.
+    H is the square root of the candidate count, which balances the two parts.
+    """
+    item_n = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_anchor"))
+    cands = materialize(_all_anchor_candidates(current, item_n, min_co_occurrence), "similar-candidates")
+    heavy_min = max(2, math.isqrt(cands.count()) + 1)
+    activity = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    rated = current.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).join(
+        activity, "user_id")
+    heavy = F.col("_deg") >= heavy_min
+
+    def as_anchor(df: DataFrame) -> DataFrame:
+        return df.select("user_id", F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor_rating"))
+
+    def sums(df: DataFrame) -> DataFrame:
+        return df.groupBy("anchor_id", "item_id").agg(
+            F.count(F.lit(1)).alias("co_raters"),
+            F.sum(F.abs(F.col("anchor_rating") - F.col("rating"))).alias("abs_diff"),
+        )
+
+    light = rated.filter(~heavy)
+    light_sums = sums(as_anchor(light).join(light.select("user_id", "item_id", "rating"), "user_id").filter(
+        F.col("item_id") != F.col("anchor_id"))).join(cands, ["anchor_id", "item_id"], "left_semi")
+    many = rated.filter(heavy)
+    heavy_sums = sums(cands.join(as_anchor(many), "anchor_id").join(
+        many.select("user_id", "item_id", "rating"), ["user_id", "item_id"]))
+    stats = light_sums.unionByName(heavy_sums).groupBy("anchor_id", "item_id").agg(
+        F.sum("co_raters").alias("co_raters"), F.sum("abs_diff").alias("abs_diff"))
+    scored = stats.join(item_n.withColumnRenamed("item_id", "anchor_id"), "anchor_id").select(
+        F.col("anchor_id").cast("long").alias("anchor_id"),
+        F.col("item_id").cast("long").alias("item_id"),
+        (F.lit(1.0) - (F.col("abs_diff") / F.col("co_raters")) / F.lit(float(rating_range))).alias("similarity"),
+        (F.col("co_raters") / F.col("n_anchor")).alias("co_occurrence"),
+    ).filter((F.col("similarity") >= min_similarity) & (F.col("co_occurrence") >= min_co_occurrence))
+    order = [F.col("similarity").desc(), F.col("co_occurrence").desc(), F.col("item_id").asc()]
+    return top_n_per_group(scored, ["anchor_id"], order, k)
+
+
+def similar_items_all_anchors(spark: SparkSession, data_dir: str, min_similarity: float = 0.95,
+                              min_co_occurrence: float = 0.5, k: int = 10, rating_range: float = 4.0) -> DataFrame:
+    """Up to ``k`` alike, co-rated films for every film with current ratings."""
+    return all_anchor_similar_items(current_ratings_from(spark, data_dir), min_similarity,
+                                    min_co_occurrence, k, rating_range)

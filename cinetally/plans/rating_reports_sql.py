@@ -121,3 +121,19 @@ SELECT g.genre, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(r.unix_t
        count(*) AS ratings, avg(CAST(r.rating AS DOUBLE)) AS avg_rating
 FROM current_ratings r JOIN genre_bridge g ON g.item_id = r.item_id
 GROUP BY 1, 2"""
+
+SIMILAR_ITEMS_ALL_ANCHORS_SQL = f"""WITH {CURRENT_RATINGS_CTE},
+n AS (SELECT item_id, count(*) AS n FROM current_ratings GROUP BY item_id),
+co AS (
+  SELECT a.item_id AS anchor_id, r.item_id, count(*) AS co_raters,
+         avg(abs(CAST(a.rating AS DOUBLE) - CAST(r.rating AS DOUBLE))) AS mean_abs_diff
+  FROM current_ratings a JOIN current_ratings r ON r.user_id = a.user_id AND r.item_id <> a.item_id
+  GROUP BY 1, 2),
+scored AS (
+  SELECT CAST(co.anchor_id AS BIGINT) AS anchor_id, CAST(co.item_id AS BIGINT) AS item_id,
+         1.0 - mean_abs_diff / 4.0 AS similarity, co_raters / n.n AS co_occurrence
+  FROM co JOIN n ON n.item_id = co.anchor_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY anchor_id ORDER BY similarity DESC, co_occurrence DESC, item_id ASC) AS rn
+  FROM scored WHERE similarity >= 0.95 AND co_occurrence >= 0.5)
+SELECT anchor_id, item_id, similarity, co_occurrence FROM ranked WHERE rn <= 10"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.plans.loads import clean_members_with_quarantine, current_ratings_of, film_catalog, validate_ratings
 from cinetally.plans.rating_reports import (
+    all_anchor_similar_items,
     age_band,
     co_rating_stats,
     genre_bridge,
@@ -124,6 +125,43 @@ def test_similarity_thresholds(spark):
     assert similar_items(current_ratings_of(ratings_df(spark, [(1, 13, 5)])), 12).count() == 0
 
 
+def _brute_force_similar(rows, min_sim=0.95, min_co=0.5, k=10):
+    by_item = {}
+    for u, i, r in rows:
+        by_item.setdefault(i, {})[u] = r
+    out = set()
+    for a, ra in by_item.items():
+        scored = []
+        for j, rj in by_item.items():
+            common = [u for u in ra if u in rj]
+            if j == a or not common:
+                continue
+            sim = 1.0 - sum(abs(ra[u] - rj[u]) for u in common) / len(common) / 4.0
+            co = len(common) / len(ra)
+            if sim >= min_sim and co >= min_co:
+                scored.append((-sim, -co, j))
+        out |= {(a, j) for _, _, j in sorted(scored)[:k]}
+    return out
+
+
+def test_all_anchor_similar_items_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # Member 0 rates every film, as one very active member would; the rest rate a few.
+    rows = [(0, i, rng.choice([4, 5])) for i in range(40)]
+    for u in range(1, 60):
+        for i in rng.sample(range(40), rng.randint(1, 6)):
+            rows.append((u, i, rng.choice([4, 5, 5, 5])))
+    rows += [(99, 77, 3)]  # a film with one rater, who rates nothing else
+    cur = current_ratings_of(ratings_df(spark, rows))
+    got = all_anchor_similar_items(cur).collect()
+    assert {(r.anchor_id, r.item_id) for r in got} == _brute_force_similar(rows)
+    assert all(0.5 <= r.co_occurrence <= 1 and r.similarity >= 0.95 for r in got)
+    anchor = {(r.item_id, r.similarity, r.co_occurrence) for r in similar_items(cur, 12).collect()}
+    assert anchor == {(r.item_id, r.similarity, r.co_occurrence) for r in got if r.anchor_id == 12}
+
+
 def test_daily_run_skips_weekends(spark, sf0001, out_dir):
     import datetime as dt
 
