@@ -29,7 +29,7 @@ MAX_REPEATED_PERCENT = 50
 # Per rule: two counts whose quotient is judged, the share up to which it votes good, and that from which it votes bad.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.05, 0.15),
-    "marks": ("n_marks", "word_chars", 0.06, 0.12),
+    "marks": ("n_marks", "word_chars", 0.08, 0.20),
     "exclamations": ("n_exclamations", "n_words", 0.05, 0.25),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.05, 0.30),
     "repeated_words": ("n_repeat_words", "n_words", 0.20, 0.40),
