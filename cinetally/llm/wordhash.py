@@ -28,18 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+def _byte_values(lower: bool, plain: bool) -> np.ndarray:
+    """A random number per byte of a word, 0 for separators."""
     values = mix(np.arange(1, 257, dtype=_U64) * _U64(0x9E3779B97F4A7C15))
-    values[list(SEPARATORS)] = 0
+    values[[b for b in range(128) if not chr(b).isalnum()] if plain else list(SEPARATORS)] = 0
     if lower:
         values[65:91] = values[97:123]
     return values
 
 
-_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
+_VALUES = {(lower, plain): _byte_values(lower, plain) for lower in (False, True) for plain in (False, True)}
 _POWERS = np.cumprod(np.full(4096, 0xD1342543DE82EF95, _U64))
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(SEPARATORS)] = False
 
 
 @dataclass
@@ -68,11 +67,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of each text; ``lower`` treats A-Z as a-z."""
+def hash_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Find and hash the words of each text.
+
+    ``lower`` treats A-Z as a-z; ``plain`` also takes ASCII punctuation as separators.
+    """
     data, offsets = text_buffer(texts)
+    values = _VALUES[lower, plain]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = values[data] != 0
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -87,7 +90,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
         low, high = begin[at], end[to - 1]
         spans = np.diff(begin[at:to], append=high)
         place = np.arange(high - low) - np.repeat(begin[at:to] - low, spans)
-        terms = _VALUES[lower][data[low:high]] * _POWERS[place & 4095]
+        terms = values[data[low:high]] * _POWERS[place & 4095]
         hashes[at:to] = np.add.reduceat(terms, begin[at:to] - low)
         at = to
     return Words(data, begin, end, np.searchsorted(begin, offsets), mix(hashes))
