@@ -32,8 +32,10 @@ SPARE = 10
 # Passages are PASSAGE words long and start every STEP words.
 STEP = 8
 PASSAGE = 4 * STEP
-# A passage is looked at from this cosine on.
+# A passage is looked at from this cosine on, if it also holds this share of the item's
+# weight. The share is less for items that are longer than what a passage surely covers.
 MIN_COSINE = 0.35
+MIN_WEIGHT = 0.4
 # An item is contained if so much of it is there in order, or less together with its answer.
 MIN_OVERLAP = 0.7
 MIN_REWORDED = 0.5
@@ -51,6 +53,7 @@ class Items:
     terms: np.ndarray
     space: np.ndarray | None = None  # a latent vector per term, weight included
     vectors: np.ndarray | None = None  # a unit vector per item
+    least: np.ndarray | None = None  # how far a passage must reach along it
 
 
 def term_numbers(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -143,8 +146,9 @@ def _search(shared):
             best: dict[tuple[int, int], tuple] = {}
             for low in range(0, len(at), 4096):
                 some = at[low : low + 4096]
-                cosine = passages[some] @ items.vectors.T / length[some, None]
-                for p, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                reach = passages[some] @ items.vectors.T
+                cosine = reach / length[some, None]
+                for p, i in zip(*np.nonzero((cosine >= MIN_COSINE) & (reach >= items.least))):
                     for text in _texts_at(words.first, int(some[p]) * STEP):
                         found = _overlap(words, text, int(some[p]) * STEP, items.words[i])
                         key = (text, int(i))
@@ -210,7 +214,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         directions = latent_space(chosen, data.terms, weights)
         data.space = (weights[:, None] * directions).astype(np.float32)
         vectors = np.stack([data.space[term_numbers(w, data.terms)].sum(0) for w in data.words])
-        data.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        lengths = np.linalg.norm(vectors, axis=1)
+        data.vectors = vectors / np.maximum(lengths, 1e-9)[:, None]
+        data.least = lengths * MIN_WEIGHT * np.minimum(1, (PASSAGE - STEP) / np.array([len(w) for w in data.words]))
         results.append(texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(vars(data))), schema))
     found = materialize(reduce(DataFrame.unionByName, results), "contaminated")
     return found.withColumnRenamed("id", id_col)

@@ -7,9 +7,13 @@ result is written as Parquet and read again as the next one's input.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.llm.bpe import encode_and_decode, encoding_digests
+from cinetally.llm.decontamination import contaminated
 from cinetally.llm.line_dedup import dedup_lines
 from cinetally.llm.ngram_join import ngram_components
 from cinetally.llm.quality_rules import judge_quality, text_properties
@@ -32,10 +36,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.join(groups.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
 
+def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that contain an item of the benchmark."""
+    found = contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Encode the documents with the tokenizer in ``$TOKENIZER_DIR``; return counts and digests."""
+    return encoding_digests(encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("line_dedup", line_dedup),
     ("near_duplicates", near_duplicates),
+    ("decontamination", decontamination),
+    ("encoding", encoding),
 ]
 
 
