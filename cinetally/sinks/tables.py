@@ -64,6 +64,10 @@ class ResultTable:
     def has_part(self, number: int) -> bool:
         return number in self._complete(_PART)
 
+    def part_numbers(self) -> set[int]:
+        """Numbers of the complete parts."""
+        return set(self._complete(_PART))
+
     def read(self, upto: int | None = None) -> DataFrame:
         """The table's rows: the newest complete version and the parts after it.
 
