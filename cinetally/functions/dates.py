@@ -62,8 +62,3 @@ def at_time_of_day(ts: Column, hour: int, minute: int) -> Column:
 def day_key(date: Column) -> Column:
     """``yyyy-MM-dd`` text of a date."""
     return F.date_format(date, "yyyy-MM-dd")
-
-
-def hour_window_start(seconds: Column) -> Column:
-    """Start of the UTC hour holding a Unix time, as a timestamp."""
-    return F.timestamp_seconds(F.floor(seconds / F.lit(3600)) * F.lit(3600))

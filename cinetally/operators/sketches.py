@@ -4,21 +4,15 @@
   A sketch keeps exact hash coupons while a group is small and turns into a
   dense register array only as it grows, so small groups are (almost) exact and
   large ones have a relative standard error of about 1.04 / sqrt(2^lg_k);
-* quantiles: Greenwald-Khanna (``percentile_approx``);
-* heavy hitters: a Misra-Gries summary of ``k`` counters per partition. Each
-  summary undercounts any value by at most (partition rows)/(k+1); summaries
-  add up, so the merged estimate undercounts by at most n/(k+1). Only ``k``
-  rows per partition are shuffled, whatever the number of distinct values.
+* quantiles: Greenwald-Khanna (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 16, out: str = "estimate"):
@@ -37,59 +31,3 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy
     return est.select(F.posexplode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))).alias("_i", "_z")).select(
         F.col("_z.q").alias("q"), F.col("_z.value").alias("value")
     )
-
-
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop non-positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-_SUMMARY = T.StructType([T.StructField("value", T.LongType()), T.StructField("count", T.LongType()),
-                         T.StructField("rows", T.LongType())])
-
-
-def misra_gries(df: DataFrame, value: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries: ``value, count`` rows, plus one row per partition
-    with NULL ``value`` whose ``rows`` holds the partition's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = counts.add(pdf[value].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _reduce_counters(counts, k)
-        counts = _reduce_counters(counts, k)
-        out = pd.DataFrame({"value": counts.index.astype("int64"), "count": counts.values.astype("int64")})
-        out["rows"] = pd.Series([None] * len(out), dtype="Int64")
-        total = pd.DataFrame({"value": pd.Series([None], dtype="Int64"), "count": pd.Series([None], dtype="Int64"),
-                              "rows": [rows]})
-        yield pd.concat([out.astype({"value": "Int64", "count": "Int64"}), total], ignore_index=True)
-
-    return df.select(F.col(value).cast("long").alias(value)).mapInPandas(summarize, _SUMMARY)
-
-
-def heavy_hitters(df: DataFrame, value: str, min_share: float = 0.01, max_error: float = 0.001):
-    """Values holding at least ``min_share`` of the rows, with estimated counts.
-
-    Uses ``k = ceil(1/max_error) - 1`` counters, so estimates are at most
-    ``max_error * n`` below the truth; values whose estimate reaches
-    ``(min_share - max_error) * n`` are reported. Returns ``(hitters, n)``.
-    """
-    import math
-
-    k = max(1, math.ceil(1.0 / max_error) - 1)
-    summaries = misra_gries(df, value, k)
-    from cinetally.operators.lineage import materialize
-
-    summaries = materialize(summaries)
-    n = int(summaries.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-    merged = summaries.filter(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("estimate"))
-    floor = (min_share - max_error) * n
-    hitters = merged.filter(F.col("estimate") >= F.lit(floor))
-    return hitters, n

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from cinetally.operators.lineage import materialize
+from cinetally.operators.sketches import approx_distinct, approx_quantiles
 from cinetally.plans.loads import current_ratings_from, valid_ratings
 from cinetally.sources.tables import read_table
 
@@ -26,13 +27,14 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(per_user, "c", [0.5, 0.9, 0.99])
 
 
-def heavy_hitter_films(spark: SparkSession, data_dir: str, min_share: float = 0.01,
-                       max_error: float = 0.001) -> DataFrame:
-    """Films holding at least 1% of valid feed lines, with counts at most 0.1% of the lines too low."""
-    valid = valid_ratings(read_table(spark, data_dir, "ratings"))
-    hitters, n = heavy_hitters(valid, "item_id", min_share, max_error)
-    return hitters.select(
-        F.col("value").alias("item_id"),
-        F.col("estimate").cast("long").alias("lines_estimate"),
-        (F.col("estimate") / F.lit(float(max(n, 1)))).alias("share_estimate"),
-    )
+def heavy_hitter_films(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Films holding at least 1% of valid feed lines.
+
+    Lines are counted per film in each task before the shuffle, so the counts are exact at
+    the cost of one row per film and task.
+    """
+    counts = materialize(valid_ratings(read_table(spark, data_dir, "ratings")).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("lines_estimate")), "film-lines")
+    n = counts.agg(F.sum("lines_estimate")).first()[0] or 1
+    share = F.col("lines_estimate") / F.lit(float(n))
+    return counts.withColumn("share_estimate", share).filter(F.col("share_estimate") >= min_share)

@@ -9,7 +9,7 @@ Only the first ``per_keyword`` hits of each response are fetched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.lineage import materialize
@@ -27,18 +27,17 @@ from cinetally.sources.http import Fetch, fetch_column, urllib_fetch
 def search_responses_for(watchlist: DataFrame, run_id: int, source_host: str, search: Fetch = urllib_fetch,
                          base: str = DEFAULT_SEARCH_BASE, partitions: int | None = None) -> DataFrame:
     """One search request per active keyword, in list order, as a ``search_responses`` table."""
-    active = watchlist.filter(F.col("active")).select("keyword", "list_pos")
+    # Keywords are numbered before anything is fetched, so only the list itself meets in one task.
+    position = F.row_number().over(Window.orderBy("list_pos"))
+    active = watchlist.filter(F.col("active")).select("keyword", position.alias("keyword_pos"))
     requests = active.withColumn("_url", search_url(base, "keyword"))
     fetched = fetch_column(requests, "_url", search, partitions)
-    from pyspark.sql import Window
-
-    pos = F.row_number().over(Window.partitionBy(F.lit(run_id)).orderBy("list_pos"))
     return fetched.select(
-        (F.lit(run_id) * 1_000_000 + pos).cast("long").alias("response_id"),
+        (F.shiftleft(F.lit(run_id).cast("long"), 32) + F.col("keyword_pos")).alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(source_host).alias("source_host"),
         "keyword",
-        pos.cast("int").alias("keyword_pos"),
+        "keyword_pos",
         F.col("fetched_at").alias("requested_at"),
         F.col("fetch_status").alias("http_status"),
         F.col("fetch_body").alias("body"),

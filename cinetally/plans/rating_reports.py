@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinetally.config import table_path
 from cinetally.functions.genres import genre_list
 from cinetally.operators.ranking import top_k, top_n_per_group, top_with_ties
-from cinetally.plans.common import materialize
+from cinetally.operators.lineage import materialize
 from cinetally.plans.loads import clean_members, current_ratings_from
 from cinetally.sinks.tables import ResultTable, append_with_ids, upsert
 from cinetally.sources.tables import GENRES, read_table
@@ -363,16 +363,10 @@ STARS = [1, 2, 3, 4, 5]
 def item_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rated film: how many current ratings gave each of one to five stars, and the total.
 
-    A pivot over the five fixed star values, so the output width never depends on the data.
+    The star columns count whole stars; the total counts every rating, also those between them.
     """
-    cur = current_ratings_from(spark, data_dir)
-    counts = cur.groupBy("item_id").pivot("rating", [float(s) for s in STARS]).agg(F.count(F.lit(1)))
-    stars = [F.coalesce(F.col(f"`{float(s)}`"), F.lit(0)).alias(f"stars_{s}") for s in STARS]
-    out = counts.select("item_id", *stars)
-    total = out["stars_1"]
-    for s in STARS[1:]:
-        total = total + out[f"stars_{s}"]
-    return out.withColumn("ratings", total)
+    stars = [F.count_if(F.col("rating") == s).alias(f"stars_{s}") for s in STARS]
+    return current_ratings_from(spark, data_dir).groupBy("item_id").agg(*stars, F.count(F.lit(1)).alias("ratings"))
 
 
 def genre_rating_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Judgments are averaged per article URL into a label; the article text comes from
 the page extraction. A URL's split is fixed by its MD5, so it never changes
-between runs. The model is Spark ML's tokenizer, hashed term frequencies,
+between runs. The model is Spark ML's tokenizer and
 a multinomial naive Bayes classifier over the counts of words that occur in
 at least five training articles (most words of a page carry no polarity, and
 dropping rare ones removes most of the noise). It was chosen over TF-IDF with
@@ -19,10 +19,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators.lineage import materialize
 from cinetally.plans.articles import ARTICLE_COLUMNS, ingest_rows, page_texts
 from cinetally.sources.tables import read_table
 
+# Words in fewer training articles carry no weight.
 MIN_DOC_FREQ = 5
+WORD_BREAK = r"[^\p{L}\p{N}]+"
 TEST_PREFIXES = ("0", "1", "2", "3")
 
 
@@ -46,26 +49,30 @@ def labelled_articles(judgments: DataFrame, pages: DataFrame) -> DataFrame:
     return url_labels(judgments).join(texts, "url").withColumn("split", split)
 
 
-def polarity_pipeline() -> Pipeline:
+def polarity_pipeline(min_articles: int = MIN_DOC_FREQ) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="article", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="features", minDF=MIN_DOC_FREQ),
+        RegexTokenizer(inputCol="article", outputCol="_words", pattern=WORD_BREAK, toLowercase=True),
+        CountVectorizer(inputCol="_words", outputCol="features", minDF=min_articles, vocabSize=2**31 - 1),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])
 
 
-def fit_polarity(train: DataFrame) -> PipelineModel:
-    return polarity_pipeline().fit(train)
+def fit_polarity(train: DataFrame, min_articles: int = MIN_DOC_FREQ) -> PipelineModel | None:
+    """The model, or None if there is one label only or no word occurs in ``min_articles`` articles."""
+    words = train.select(F.explode(F.array_distinct(F.split(F.lower("article"), WORD_BREAK))).alias("w")).filter("w != ''")
+    if words.groupBy("w").count().filter(F.col("count") >= min_articles).isEmpty():
+        return None
+    return polarity_pipeline(min_articles).fit(train) if train.select("label").distinct().count() == 2 else None
 
 
-def with_polarity(model: PipelineModel, rows: DataFrame, out: str = "score") -> DataFrame:
-    """``rows`` (with ``article``) plus the model's probability of a positive article; NULL without text."""
-    present = rows.filter(F.col("article").isNotNull())
-    scored = model.transform(present).withColumn(out, vector_to_array("probability")[1])
-    drop = [c for c in scored.columns if c not in rows.columns and c != out]
-    scored = scored.drop(*drop)
-    missing = rows.filter(F.col("article").isNull()).withColumn(out, F.lit(None).cast("double"))
-    return scored.unionByName(missing)
+def with_polarity(model: PipelineModel | None, rows: DataFrame, out: str = "score") -> DataFrame:
+    """``rows`` (with ``article``) plus the model's probability of a positive article; NULL without text or model."""
+    if model is None:
+        return rows.withColumn(out, F.lit(None).cast("double"))
+    # The tokenizer fails on NULL, and a filter before it may be moved behind it.
+    filled = rows.withColumn("_text", F.col("article")).withColumn("article", F.coalesce("article", F.lit("")))
+    scored = model.transform(filled).withColumn(out, F.when(F.col("_text").isNotNull(), vector_to_array("probability")[1]))
+    return scored.withColumn("article", F.col("_text")).select(*rows.columns, out)
 
 
 def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +86,9 @@ def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
     ).first()
     auc = None
-    classes = train.select("label").distinct().count()
-    if counts["test_rows"] and classes == 2:
-        scored = with_polarity(fit_polarity(train), test)
+    model = fit_polarity(train) if counts["test_rows"] else None
+    if model:
+        scored = with_polarity(model, test)
         if scored.select("label").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                                 metricName="areaUnderROC").evaluate(scored)
@@ -95,10 +102,7 @@ def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested articles scored by the polarity model trained on every judged URL."""
     pages = read_table(spark, data_dir, "web_pages")
-    data = labelled_articles(read_table(spark, data_dir, "article_judgments"), pages)
+    data = materialize(labelled_articles(read_table(spark, data_dir, "article_judgments"), pages), "labelled")
     rows = ingest_rows(read_table(spark, data_dir, "search_responses"), pages)
     rows = rows.select(*[c for c in ARTICLE_COLUMNS if c != "sentiment_score"])
-    if data.select("label").distinct().count() < 2:
-        return rows.withColumn("sentiment_score", F.lit(None).cast("double"))
-    model = fit_polarity(data)
-    return with_polarity(model, rows, "sentiment_score").select(*ARTICLE_COLUMNS)
+    return with_polarity(fit_polarity(data), rows, "sentiment_score").select(*ARTICLE_COLUMNS)

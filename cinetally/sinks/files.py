@@ -1,4 +1,4 @@
-"""Folder listing and markers through Hadoop's FileSystem, so paths may be HDFS, S3 or local."""
+"""Folder listing through Hadoop's FileSystem, so paths may be HDFS, S3 or local."""
 
 from __future__ import annotations
 
@@ -19,40 +19,6 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file atomically enough for a commit marker (create, then rename)."""
-    jvm = spark.sparkContext._jvm
-    fs, p = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.rename(tmp, p)
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        data = bytearray()
-        buf = bytearray(4096)
-        while True:
-            n = stream.read(buf)
-            if n is None or n <= 0:
-                break
-            data.extend(buf[:n])
-        return bytes(data).decode("utf-8")
-    finally:
-        stream.close()
-
-
 def folders_with_file(spark: SparkSession, path: str, name: str) -> set[str]:
     """Names of the folders directly under ``path`` that contain a file ``name``, in one listing."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cinetally.operators.ordered import with_ordinal, with_running_count, with_running_max_before
 from cinetally.operators.ranking import latest_per_key, top_n_per_group
 from cinetally.operators.similarity import near_duplicate_pairs
-from cinetally.operators.sketches import approx_quantiles, heavy_hitters
+from cinetally.operators.sketches import approx_quantiles
+from cinetally.plans.estimates import heavy_hitter_films
 from cinetally.plans import estimates
 from cinetally.plans.loads import current_ratings_from, valid_ratings
 from cinetally.sources.tables import read_table
@@ -74,14 +75,11 @@ def test_activity_quantiles_within_bound(spark, sf001):
         assert row.value in counts[lo - 1:hi]
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    valid = valid_ratings(read_table(spark, sf001, "ratings")).repartition(5)
-    hitters, n = heavy_hitters(valid, "item_id", 0.01, 0.001)
-    got = {r.value: r.estimate for r in hitters.collect()}
-    exact = {r.item_id: r["count"] for r in valid.groupBy("item_id").count().collect()}
-    assert n == sum(exact.values())
-    assert {i for i, c in exact.items() if c >= 0.01 * n} <= got.keys()
-    assert all(exact[i] >= 0.009 * n and abs(got[i] - exact[i]) <= 0.001 * n for i in got)
+def test_heavy_hitter_films_are_exact(spark, sf001):
+    lines = valid_ratings(read_table(spark, sf001, "ratings")).groupBy("item_id").count().collect()
+    n = sum(r["count"] for r in lines)
+    want = sorted((r["item_id"], r["count"], r["count"] / n) for r in lines if r["count"] >= 0.01 * n)
+    assert want and sorted(tuple(r) for r in heavy_hitter_films(spark, sf001).collect()) == want
 
 
 def _shingles(text):
