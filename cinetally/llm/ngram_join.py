@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.llm.components import connected_components
+from cinetally.llm.membership import maybe_among
 from cinetally.llm.wordhash import hash_words, mix, run_hashes, text_slices
 from cinetally.operators.lineage import materialize
 
@@ -206,11 +207,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     heads = bands.groupBy("band").agg(F.min("id").alias("group"), F.count("*").alias("n")).filter("n > 1")
     met = bands.join(heads.select("band", "group"), "band").select("group", "id").distinct()
     met = materialize(met, "groups")
-    blocks = met.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")).filter("true")
+    blocks = met.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     dealt = met.join(blocks, "group").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "group", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    members = texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
+    wanted = met.select("id").distinct()
+    members = maybe_among(texts, "id", wanted).filter("maybe").join(wanted, "id", "left_semi").select("id", "text").mapInArrow(
         _members(length), "id long, members binary")
     rows = dealt.join(members, "id").repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
     links = rows.select("group", "low", "high", "block", "id", "members").mapInArrow(_search(percent), "a long, b long")
