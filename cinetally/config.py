@@ -56,6 +56,8 @@ def build_session(app_name: str = "cinetally", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Sessions of one member are merged within each task before they are shuffled.
+        "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
         # Pages can be large; smaller Arrow batches bound a Python worker's memory.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.ui.enabled": "false",

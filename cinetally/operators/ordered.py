@@ -1,153 +1,74 @@
 """Scans in a global order without a single-task window.
 
 An unpartitioned window (``row_number().over(Window.orderBy(x))``) sends every row
-to one task. Here rows are cut into range buckets of the order column, with
-bucket bounds from ``approxQuantile``. Each bucket is numbered or scanned in its
-own task, and a bucket table (one row per bucket, so its size is bounded by the
-bucket count and safe to broadcast) carries the totals of all earlier buckets.
-The result is exact; the quantiles only balance the buckets.
-
-Orders that are not one ascending numeric column (text, several columns,
-descending, NULLs placed) take a sort path instead: Spark's range-partitioned
-sort, positions within each sorted partition, and a table of partition totals.
+to one task. Here Spark's range partitioner deals the rows into sorted ranges, which
+are written once to the checkpoint folder, so that all later steps see the same order.
+Each range is numbered or scanned in its own task, and a table with one row per
+range, small enough to broadcast, carries the totals of all earlier ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_BUCKET = "_bucket"
-
-
-def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
-    if buckets:
-        return max(1, buckets)
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def with_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
-    """Add ``_bucket``, a non-decreasing function of ``order_col`` with balanced sizes."""
-    n = _bucket_count(df.sparkSession, buckets)
-    probs = [i / n for i in range(1, n)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(_BUCKET, F.lit(0))
-    keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
-    out = Bucketizer(splits=splits, inputCol="_order_d", outputCol=_BUCKET, handleInvalid="keep").transform(keyed)
-    return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop("_order_d")
-
-
-def _is_plain_numeric(df: DataFrame, order_by) -> str | None:
-    """The column name if ``order_by`` is one ascending numeric column, else None."""
-    if isinstance(order_by, str) and order_by in df.columns:
-        if isinstance(df.schema[order_by].dataType, T.NumericType):
-            return order_by
-    return None
-
-
-def _ordinal_by_quantiles(df, order_col, ordinal_col, total_col, buckets):
-    b = with_bucket(df, order_col, buckets)
-    counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        _BUCKET,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
-    )
-    w = Window.partitionBy(_BUCKET).orderBy(order_col)
-    out = b.join(F.broadcast(offsets), _BUCKET).withColumn(ordinal_col, F.row_number().over(w) + F.col("_before"))
-    cols = list(df.columns) + [ordinal_col]
-    if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
-        cols.append(total_col)
-    return out.select(*cols)
 
+from cinetally.operators.lineage import materialize
 
-def _ordinal_by_sort(df, order_by, ordinal_col, total_col):
-    """Any sort order: a global sort, then per-partition counts over a checkpointed copy.
+# monotonically_increasing_id holds the partition above this bit and the position in it below.
+_POSITION_BITS = 33
+
+Order = str | Column | Sequence[str | Column]
 
-    After ``orderBy`` each partition holds one key range, in order, and
-    ``monotonically_increasing_id`` carries (partition, position). The sorted rows
-    are written once to the checkpoint folder so that the counts and the numbering
-    see the same rows.
-    """
-    from cinetally.operators.lineage import materialize
 
+def _in_ranges(df: DataFrame, order_by: Order, buckets: int | None) -> DataFrame:
+    """``df`` with ``_range``, which rises with the order, and ``_place``, the 0-based place in the range."""
     keys = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
-    sorted_rows = materialize(df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()), "ordinal")
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
-    )
-    within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    out = sorted_rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    out = out.withColumn(ordinal_col, within + F.col("_before") + F.lit(1))
-    cols = list(df.columns) + [ordinal_col]
-    if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
-        cols.append(total_col)
-    return out.select(*cols)
-
-
-def with_ordinal(
-    df: DataFrame,
-    order_by: str | Column | Sequence[str | Column],
-    ordinal_col: str = "ordinal",
-    total_col: str | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
+    dealt = df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys) if buckets else df.orderBy(*keys)
+    rows = materialize(dealt.withColumn("_mid", F.monotonically_increasing_id()), "ordered")
+    return rows.withColumns({
+        "_range": F.shiftright("_mid", _POSITION_BITS),
+        "_place": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+    }).drop("_mid")
+
+
+def _with_earlier(rows: DataFrame, value: Column, combine: Callable[[str], Column]) -> DataFrame:
+    """Add ``_earlier``, the ranges' ``value`` combined over all earlier ranges, and ``_all``, over all ranges."""
+    per_range = rows.groupBy("_range").agg(value.alias("_value"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_range.select("_range", combine("_value").over(before).alias("_earlier"),
+                              combine("_value").over(Window.partitionBy(F.lit(0))).alias("_all"))
+    return rows.join(F.broadcast(totals), "_range")
+
+
+def with_ordinal(df: DataFrame, order_by: Order, ordinal_col: str = "ordinal", total_col: str | None = None,
+                 buckets: int | None = None) -> DataFrame:
     """Number rows 1..n consecutively in ``order_by`` order, which should be unique.
 
-    One ascending numeric column takes the quantile-bucket path (no extra write);
-    any other order takes the sort path. ``total_col``, if given, receives n.
+    ``total_col``, if given, receives n. ``buckets`` sets the number of ranges; by
+    default it follows the session's shuffle partitions.
     """
-    col = _is_plain_numeric(df, order_by)
-    if col is not None:
-        return _ordinal_by_quantiles(df, col, ordinal_col, total_col, buckets)
-    return _ordinal_by_sort(df, order_by, ordinal_col, total_col)
+    rows = _with_earlier(_in_ranges(df, order_by, buckets), F.count(F.lit(1)), F.sum)
+    out = rows.withColumn(ordinal_col, F.coalesce("_earlier", F.lit(0)) + F.col("_place") + 1)
+    if total_col:
+        return out.withColumn(total_col, F.col("_all")).select(*df.columns, ordinal_col, total_col)
+    return out.select(*df.columns, ordinal_col)
 
 
-def with_running_max_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int | None = None
-) -> DataFrame:
+def with_running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                            buckets: int | None = None) -> DataFrame:
     """``out_col`` = greatest ``value_col`` over all rows earlier in ``order_col`` order (NULL for the first)."""
-    b = with_bucket(df, order_col, buckets)
-    maxima = b.groupBy(_BUCKET).agg(F.max(value_col).alias("_m"))
-    prior = maxima.select(
-        _BUCKET,
-        F.max("_m").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
-    w = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = b.join(F.broadcast(prior), _BUCKET).withColumn(
-        out_col, F.greatest(F.max(value_col).over(w), F.col("_prior"))
-    )
-    return out.select(*df.columns, out_col)
-
-
-def with_running_count(
-    df: DataFrame, order_col: str, flag_col: str, out_col: str, buckets: int | None = None
-) -> DataFrame:
+    rows = _with_earlier(_in_ranges(df, order_col, buckets), F.max(value_col), F.max)
+    before = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(out_col, F.greatest(F.max(value_col).over(before), F.col("_earlier"))).select(
+        *df.columns, out_col)
+
+
+def with_running_count(df: DataFrame, order_col: str, flag_col: str, out_col: str,
+                       buckets: int | None = None) -> DataFrame:
     """``out_col`` = number of rows with ``flag_col`` true at or before this row in ``order_col`` order."""
-    b = with_bucket(df, order_col, buckets).withColumn("_f", F.col(flag_col).cast("boolean").cast("long"))
-    sums = b.groupBy(_BUCKET).agg(F.sum("_f").alias("_s"))
-    prior = sums.select(
-        _BUCKET,
-        F.coalesce(
-            F.sum("_s").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_prior"),
-    )
-    w = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(F.broadcast(prior), _BUCKET).withColumn(out_col, F.sum("_f").over(w) + F.col("_prior"))
-    return out.select(*df.columns, out_col)
+    flagged = F.count_if(F.col(flag_col).cast("boolean"))
+    rows = _with_earlier(_in_ranges(df, order_col, buckets), flagged, F.sum)
+    upto = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(out_col, flagged.over(upto) + F.coalesce("_earlier", F.lit(0))).select(*df.columns, out_col)
