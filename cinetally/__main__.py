@@ -15,9 +15,11 @@ import inspect
 from cinetally.config import build_session
 from cinetally.plans import (
     articles,
+    backfill,
     estimates,
     exports,
     feed_quality,
+    live_ingest,
     loads,
     models,
     near_duplicates,
@@ -31,7 +33,7 @@ from cinetally.streaming import pages as page_streams
 from cinetally.streaming import ratings as rating_streams
 
 MODULES = [loads, rating_reports, articles, schedule, splits, exports, feed_quality, estimates, models, sentiment,
-           near_duplicates, rating_streams, page_streams, article_streams]
+           near_duplicates, backfill, live_ingest, rating_streams, page_streams, article_streams]
 
 
 def jobs() -> dict:

@@ -13,6 +13,7 @@ extracts page text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cinetally.config import table_path
 from cinetally.functions.dates import utc_date_of_timestamp
 from cinetally.functions.html import extract_content
-from cinetally.functions.text import placeholder_score, search_url, url_host
+from cinetally.functions.text import md5_unit_interval, score_text, search_url, url_host
 from cinetally.operators.ranking import first_per_key, latest_per_key
 from cinetally.operators.lineage import materialize
 from cinetally.sinks.tables import ResultTable, append_with_ids, as_text_columns
@@ -146,21 +147,22 @@ def article_records_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rows(responses: DataFrame, pages: DataFrame, n: int = HITS_PER_KEYWORD,
-                texts: DataFrame | None = None) -> DataFrame:
+                texts: DataFrame | None = None, scorer: Callable[[Column], Column] = md5_unit_interval) -> DataFrame:
     """Scored article rows of every run, with ``position`` kept for ordering the append.
 
     ``texts`` may carry already extracted page texts (``url, article``).
+    ``scorer`` maps the text of title and article to a score.
     """
     records = article_records(parse_search_hits(responses, cap=n)[0])
     texts = (texts if texts is not None else page_texts(pages)).select(F.col("url").alias("post_url"), "article")
     rows = records.join(texts, "post_url", "left")
-    return rows.withColumn("sentiment_score", placeholder_score("title", "article"))
+    return score_text(rows, scorer)
 
 
 def run_ingest(spark: SparkSession, responses: DataFrame, pages: DataFrame, table: ResultTable,
-               texts: DataFrame | None = None) -> DataFrame:
+               texts: DataFrame | None = None, scorer: Callable[[Column], Column] = md5_unit_interval) -> DataFrame:
     """Append the scored rows to ``table`` in position order; an empty input writes nothing."""
-    rows = materialize(ingest_rows(responses, pages, texts=texts).select("position", *ARTICLE_COLUMNS))
+    rows = materialize(ingest_rows(responses, pages, texts=texts, scorer=scorer).select("position", *ARTICLE_COLUMNS))
     if rows.isEmpty():
         return rows.select(*ARTICLE_COLUMNS)
     append_with_ids(table, rows.select(*ARTICLE_COLUMNS, "position"), ["run_id", "position"])

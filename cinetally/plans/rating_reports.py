@@ -8,6 +8,8 @@ run time from measured sizes; only sides whose size is bounded by a parameter
 
 from __future__ import annotations
 
+import datetime
+
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -357,6 +359,29 @@ def rating_reports_daily_run(spark: SparkSession, data_dir: str, out_dir: str |
     return out
 
 
+# Each report of the daily run and its result table, in the order they run.
+DAILY_REPORTS = {
+    "occupation_mean_age_report": "occupation_mean_age",
+    "top_rated_items_report": "top_20_highest_rated_movies",
+    "top_genres_by_cohort_report": "top_genres_by_occupation_age_group",
+    "similar_items_report": "similar_movies_to_movie_id_12",
+}
+
+
+def rating_report_runs(spark: SparkSession, data_dir: str, run_dates: list[datetime.date],
+                       out_dir: str | None = None) -> DataFrame:
+    """Run the daily reports for each date; return what each report wrote and its table's size after that run."""
+    done = []
+    for run_date in run_dates:
+        written = {r["report"]: r["rows"] for r in rating_reports_daily_run(spark, data_dir, out_dir, run_date).collect()}
+        for position, (report, name) in enumerate(DAILY_REPORTS.items(), 1):
+            if name in written:
+                stored = ResultTable(spark, table_path(spark, name, out_dir), "id BIGINT").read().count()
+                done.append((run_date, position, report, name, written[name], stored))
+    return spark.createDataFrame(done, "run_date DATE, position INT, report STRING, result_table STRING, "
+                                       "report_rows BIGINT, table_rows BIGINT")
+
+
 STARS = [1, 2, 3, 4, 5]
 
 

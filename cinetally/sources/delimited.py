@@ -21,10 +21,15 @@ ITEM_FILE = (
 )
 
 
-def _read(spark: SparkSession, path: str, schema: str, sep: str, encoding: str) -> DataFrame:
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").option("encoding", encoding).csv(
-        path, sep=sep, header=False
-    )
+# A field with a separator, quote or line break stands in quotes, with its own quotes doubled.
+_FORMAT = {"header": False, "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+           "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _read(spark: SparkSession, path: str, schema: str, sep: str, encoding: str, breaks: bool = True) -> DataFrame:
+    """``breaks``: fields may hold line breaks, so Spark reads each file in one task."""
+    return spark.read.schema(schema).options(**_FORMAT, mode="PERMISSIVE", encoding=encoding, multiLine=breaks).csv(
+        path, sep=sep)
 
 
 def read_users(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -32,7 +37,7 @@ def read_users(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 
 
 def read_ratings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    return _read(spark, path, RATING_FILE, "\t", encoding)
+    return _read(spark, path, RATING_FILE, "\t", encoding, breaks=False)
 
 
 def read_titles(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -47,4 +52,4 @@ def read_items(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") ->
 
 def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Write rows as headerless delimited text; NULL becomes an empty field."""
-    df.write.mode("errorifexists").option("nullValue", "").option("emptyValue", "").csv(path, sep=sep, header=False)
+    df.write.mode("errorifexists").options(**_FORMAT).csv(path, sep=sep)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 Fetch = Callable[[str], "tuple[int, str | None]"]
+# Answers requests: takes rows and their URL column, adds fetch_status, fetch_body and fetched_at.
+Client = Callable[[DataFrame, str], DataFrame]
 
 _FETCHED = T.StructType([
     T.StructField("fetch_status", T.IntegerType()),
@@ -59,3 +61,7 @@ def fetch_column(df: DataFrame, url_col: str, fetch: Fetch = urllib_fetch, parti
     source = df.repartition(partitions) if partitions else df
     return source.mapInPandas(run, schema)
 
+
+def http_client(fetch: Fetch = urllib_fetch, partitions: int | None = None) -> Client:
+    """A client that calls ``fetch`` for each URL, in at most ``partitions`` tasks at once."""
+    return lambda requests, url_col: fetch_column(requests, url_col, fetch, partitions)

@@ -9,6 +9,7 @@ import json
 from urllib.parse import parse_qs, urlparse
 
 from cinetally.plans.live_ingest import live_article_ingest
+from cinetally.sources.http import http_client
 from cinetally.sources.tables import WATCHLIST
 
 
@@ -34,7 +35,8 @@ def test_live_ingest_caps_before_fetch(spark):
         (1, "Acme & Sons", 1, dt.date(2024, 1, 1), True), (2, "Broken Co", 2, dt.date(2024, 1, 1), True),
         (3, "Retired Ltd", 3, dt.date(2024, 1, 1), False),
     ], WATCHLIST)
-    articles, responses, pages = live_article_ingest(spark, watch, 7, "news.example.org", fake_search, fake_fetch)
+    articles, responses, pages = live_article_ingest(spark, watch, 7, "news.example.org",
+                                                     http_client(fake_search), http_client(fake_fetch))
     assert responses.count() == 2
     assert pages.count() == 5
     rows = articles.orderBy("created_at").collect()
