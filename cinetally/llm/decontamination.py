@@ -54,6 +54,7 @@ class Items:
     space: np.ndarray | None = None  # a latent vector per term, weight included
     vectors: np.ndarray | None = None  # a unit vector per item
     least: np.ndarray | None = None  # how far a passage must reach along it
+    most: np.ndarray | None = None  # per term, the largest part of that reach that one word can give
 
 
 def term_numbers(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -127,6 +128,34 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def reach_bounds(space: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Per term, the largest share of any item's ``least`` reach that one word can give."""
+    scaled = (vectors / np.where(least > 0, least, np.inf)[:, None]).T.astype(np.float32)
+    return np.concatenate([(space[i : i + 1000] @ scaled).max(1).clip(0) for i in range(0, len(space), 1000)])
+
+
+def _passages(step: np.ndarray, terms: np.ndarray, items: Items, starts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that may reach an item, by starting step, and their latent vectors.
+
+    ``step`` and ``terms`` describe the words that are terms, in order. A passage whose
+    words' largest shares add up to less than 1 reaches no item, so no vector is needed.
+    """
+    parts = range(PASSAGE // STEP)
+    bound = np.bincount(step, items.most[terms], starts + len(parts) - 1)
+    at = np.flatnonzero(sum(bound[k : starts + k] for k in parts) >= 0.999)
+    needed = np.zeros(len(bound), bool)
+    for k in parts:
+        needed[at + k] = True
+    slot = np.cumsum(needed) - 1
+    inside = needed[step]
+    step, terms = step[inside], terms[inside]
+    steps = np.zeros((int(needed.sum()), items.space.shape[1]), np.float32)
+    if len(step):
+        first = np.flatnonzero(np.diff(step, prepend=-1))
+        steps[slot[step[first]]] = np.add.reduceat(items.space[terms], first)
+    return at, sum(steps[slot[at + k]] for k in parts)
+
+
 def _search(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(**shared.value)
@@ -136,18 +165,13 @@ def _search(shared):
             useful = np.flatnonzero((numbers >= 0) & items.space.any(1)[numbers])
             if not len(useful):
                 continue
-            step = useful // STEP
-            first = np.flatnonzero(np.diff(step, prepend=-1))
-            steps = np.zeros((len(words.hash) // STEP + PASSAGE // STEP, items.space.shape[1]), np.float32)
-            steps[step[first]] = np.add.reduceat(items.space[numbers[useful]], first)
-            passages = sum(steps[k : len(steps) - PASSAGE // STEP + 1 + k] for k in range(PASSAGE // STEP))
-            length = np.linalg.norm(passages, axis=1)
-            at = np.flatnonzero(length > 0)
+            at, passages = _passages(useful // STEP, numbers[useful], items, len(words.hash) // STEP + 1)
+            length = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
             best: dict[tuple[int, int], tuple] = {}
             for low in range(0, len(at), 4096):
                 some = at[low : low + 4096]
-                reach = passages[some] @ items.vectors.T
-                cosine = reach / length[some, None]
+                reach = passages[low : low + 4096] @ items.vectors.T
+                cosine = reach / length[low : low + 4096, None]
                 for p, i in zip(*np.nonzero((cosine >= MIN_COSINE) & (reach >= items.least))):
                     for text in _texts_at(words.first, int(some[p]) * STEP):
                         found = _overlap(words, text, int(some[p]) * STEP, items.words[i])
@@ -217,6 +241,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         lengths = np.linalg.norm(vectors, axis=1)
         data.vectors = vectors / np.maximum(lengths, 1e-9)[:, None]
         data.least = lengths * MIN_WEIGHT * np.minimum(1, (PASSAGE - STEP) / np.array([len(w) for w in data.words]))
+        data.most = reach_bounds(data.space, data.vectors, data.least)
         results.append(texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(vars(data))), schema))
     found = materialize(reduce(DataFrame.unionByName, results), "contaminated")
     return found.withColumnRenamed("id", id_col)
