@@ -13,7 +13,9 @@ Normalisation and the split into pieces are the tokenizers library's own.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -110,22 +112,34 @@ class TrieEncoder:
             out[piece] = found[::-1]
         return out
 
+    def _split(self, parts: list[str]) -> list[list[str]]:
+        """The pieces of each part; parts hold no ASCII white space."""
+        joined = " ".join(parts)
+        normal = self.tokenizer.normalizer.normalize_str
+        if joined.split() == parts:  # one call for all of them
+            plain = normal(joined).split(" ")
+        else:  # a part with other white space, which may become a blank
+            plain = [normal(p) for p in parts]
+        out: list[list[str]] = []
+        end = -1
+        ends = iter(accumulate(len(p) + 1 for p in plain))
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(plain)):
+            while start >= end:
+                end = next(ends)
+                out.append([])
+            out[-1].append(piece)
+        return out + [[] for _ in range(len(parts) - len(out))]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word (text without white space), special tokens included."""
-        split = []
-        for word in words:
-            parts: list[str | int] = [word]
-            for content, number in self.special.items():
+        special = {}
+        for content, number in self.special.items():
+            for at, word in enumerate(words):
                 if content in word:
-                    parts = [x for p in parts for x in self._around(p, content, number)]
-            pieces: list[str | int] = []
-            for part in parts:
-                if isinstance(part, int):
-                    pieces.append(part)
-                elif part:
-                    plain = self.tokenizer.normalizer.normalize_str(part)
-                    pieces.extend(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
-            split.append(pieces)
+                    special[at] = [x for p in special.get(at, [word]) for x in self._around(p, content, number)]
+        plain = iter(self._split([word for at, word in enumerate(words) if at not in special]))
+        split = [[x for p in special[at] for x in ([p] if isinstance(p, int) else self._split([p])[0] if p else [])]
+                 if at in special else next(plain) for at in range(len(words))]
         ids = self.encode_pieces(p for pieces in split for p in pieces if isinstance(p, str))
         return [[i for p in pieces for i in ([p] if isinstance(p, int) else ids[p])] for pieces in split]
 
@@ -144,10 +158,10 @@ def ids_of_texts(texts: list[str | None], known: dict[bytes, bytes],
     if len(known) > REMEMBERED_WORDS:
         known.clear()
     new = list({w for text in words for w in text if w not in known})
-    for at in range(0, len(new), 200_000):
-        part = new[at : at + 200_000]
+    for at in range(0, len(new), 50_000):
+        part = new[at : at + 50_000]
         for word, ids in zip(part, encode([w.decode() for w in part])):
-            known[word] = np.array(ids, np.uint32).tobytes()
+            known[word] = array("I", ids).tobytes()
     return [np.frombuffer(b"".join([known[w] for w in text]), np.uint32) for text in words]
 
 
