@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -100,3 +101,22 @@ def license_phrases(text: str | None) -> tuple:
               if words[i : i + len(phrase.split())] == phrase.split()]
     at = [i for i, _ in places]
     return (len(words), len(places), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})))
+
+
+def model_scores(docs: list[str | None], target: list[str]) -> list[tuple]:
+    """(words, target loss, background loss) of each text, from exact counts of words and word pairs."""
+    split = lambda texts: [WORD.findall((t or "").translate(LOWER)) for t in texts]
+    models = [(Counter(w for t in ts for w in t), Counter(p for t in ts for p in zip(t, t[1:]))) for ts in (split(target), split(docs))]
+    sizes = [sum(words.values()) for words, _ in models]
+    vocabulary = len(models[0][0] | models[1][0])
+    out = []
+    for text in split(docs):
+        losses = []
+        for (words, pairs), size in zip(models, sizes):
+            scale, total = sizes[0] / size, 0.0
+            for before, word in zip([None, *text], text):
+                likely = (words[word] / size + 0.1 / vocabulary) / 1.1
+                total -= math.log((pairs[before, word] * scale + 8 * likely) / (words[before] * scale + 8))
+            losses.append(total / len(text) if text else None)
+        out.append((len(text), *losses))
+    return out

@@ -135,6 +135,19 @@ def test_held_out_quality(spark, sf001):
     assert auc([(-r.score, r.quality) for r in scored]) > 0.6
 
 
+def test_model_scores_use_exact_counts(spark, docs, texts):
+    """Also with more distinct word pairs than a million, in several blocks of text."""
+    rng = np.random.default_rng(3)
+    many = {100 + i: " ".join(map(str, rng.integers(0, 400_000, 120_000))) for i in range(12)}
+    target = [texts[7], many[100]]
+    every = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(many.items()), "doc_id BIGINT, text STRING"))
+    got = rows(score_texts(every, spark.createDataFrame([(t,) for t in target], "text STRING")), "n_words", "target_loss", "background_loss")
+    want = dict(zip([*texts, *many], brute.model_scores([*texts.values(), *many.values()], target)))
+    assert got.keys() == want.keys()
+    for i, (n, *losses) in want.items():
+        assert got[i][0] == n and got[i][1:] == (pytest.approx(losses[0]), pytest.approx(losses[1]))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT")
