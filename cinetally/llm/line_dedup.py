@@ -4,6 +4,7 @@ Lines are exploded in a normalised form and hashed; documents are counted per ha
 with a partial count in each task, so a line found in a third of all documents is a
 few rows after it. Lines over the limit are joined back by hash, where adaptive
 execution splits such a line's rows, and documents are put together again by position.
+Each row has a key of its own for this, so ids may repeat or be missing.
 Everything is DataFrame code.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.llm.text import SPACE, lower_ascii
+from cinetally.operators.lineage import with_row_key
 
 # Lines shorter than this many characters are never dropped.
 MIN_LENGTH = 20
@@ -26,14 +28,14 @@ def _hash(key: Column) -> list[Column]:
 
 
 def common_lines(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
-    """``h1, h2, keeper``: hashed lines found in enough documents, and the largest id that holds each.
+    """``h1, h2, keeper``: hashed lines found in enough documents, and the row with the largest id that holds each.
 
-    ``docs`` has the columns ``id`` and ``lines``, the line keys of a document in order.
+    ``docs`` has the columns ``row``, ``id`` and ``lines``, the line keys of a document in order.
     """
-    once = docs.select("id", F.explode(F.array_distinct("lines")).alias("key")).filter(
+    once = docs.select("row", "id", F.explode(F.array_distinct("lines")).alias("key")).filter(
         F.char_length("key") >= min_length)
-    return once.groupBy(*_hash(F.col("key"))).agg(F.count("*").alias("n"), F.max("id").alias("keeper")).filter(
-        F.col("n") >= min_documents).drop("n")
+    return once.groupBy(*_hash(F.col("key"))).agg(F.count("*").alias("n"), F.max(F.struct("id", "row")).alias("last")).filter(
+        F.col("n") >= min_documents).select("h1", "h2", F.col("last.row").alias("keeper"))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = MIN_LENGTH,
@@ -44,20 +46,21 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     at least ``min_length`` characters in at least ``min_documents`` documents lose all
     their lines except in the document with the largest id. Lines are split at ``\\n``
     only. NULL and empty texts are one empty line, so a NULL text becomes an empty one.
-    Rows that repeat an id count as documents of their own, lose the same lines and are
-    all kept; rows with a NULL id are never the keeper. Other columns stay as they are.
+    Every row is a document of its own, also if its id is repeated or NULL: of rows that
+    share the largest id one keeps the line, and a row with a NULL id only if no other
+    document has the line. All rows stay. Other columns stay as they are.
     Existing columns ``n_lines`` and ``n_dropped`` are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), F.split(lower_ascii(text), "\n").alias("raw"))
-    keyed = keyed.select("id", F.transform("raw", lambda line: F.btrim(line, F.lit(SPACE))).alias("lines"))
+    docs = with_row_key(docs.drop("n_lines", "n_dropped"), "_row")
+    keyed = docs.select(F.col("_row").alias("row"), F.col(id_col).alias("id"), F.split(lower_ascii(text), "\n").alias("raw"))
+    keyed = keyed.select("row", "id", F.transform("raw", lambda line: F.btrim(line, F.lit(SPACE))).alias("lines"))
     common = common_lines(keyed, min_length, min_documents)
-    placed = keyed.select("id", F.posexplode("lines").alias("at", "key")).filter(F.char_length("key") >= min_length)
-    placed = placed.select("id", "at", *_hash(F.col("key")))
-    dropped = placed.join(common, ["h1", "h2"]).filter(~F.col("id").eqNullSafe(F.col("keeper")))
-    dropped = dropped.groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("_dropped"))
-    marked = docs.drop("n_lines", "n_dropped").join(
-        dropped, docs[id_col].eqNullSafe(dropped["id"]), "left").drop(dropped["id"])
+    placed = keyed.select("row", F.posexplode("lines").alias("at", "key")).filter(F.char_length("key") >= min_length)
+    placed = placed.select("row", "at", *_hash(F.col("key")))
+    dropped = placed.join(common, ["h1", "h2"]).filter("row != keeper")
+    dropped = dropped.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("at")).alias("_dropped"))
+    marked = docs.join(dropped, "_row", "left").drop("_row")
     split = marked.withColumn("_lines", F.split(text, "\n")).withColumn("n_lines", F.size("_lines").cast("long"))
     split = split.withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
     # What stays lies between the dropped places: a slice for each gap, so long texts take linear time.

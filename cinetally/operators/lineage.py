@@ -23,6 +23,13 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str, label: str = "rows") -> DataFrame:
+    """``df`` with a number of its own for each row in column ``name``, written once so that every read sees the same."""
+    from pyspark.sql import functions as F
+
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()), label)
+
+
 # Largest row count a per-group table may have to be broadcast by hint.
 BROADCAST_MAX_ROWS = 100_000
 

@@ -74,6 +74,15 @@ def test_common_lines(docs, texts):
     assert {r.n_words for r in out.collect()} == {"kept"}
 
 
+def test_common_lines_with_repeated_and_missing_ids(spark):
+    """Each row loses its own lines only, and one row keeps the shared line."""
+    line = "a line that many documents share"
+    texts = [(7, f"a\nb\n{line}"), (7, "one\ntwo\nthree\nfour"), (7, f"{line}\nc"), (None, f"d\ne\nf\ng\n{line}"), (None, "h"), (9, line), (9, line)]
+    out = dedup_lines(spark.createDataFrame(texts, "doc_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_dropped) for r in out) == [
+        (0, "d\ne\nf\ng", 1), (0, "h", 0), (7, "a\nb", 1), (7, "c", 1), (7, "one\ntwo\nthree\nfour", 0), (9, "", 1), (9, line, 0)]
+
+
 def test_quality_properties(docs, texts):
     got = rows(judge_quality(text_properties(docs)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert got == {i: brute.quality_counts(t) for i, t in texts.items()}
