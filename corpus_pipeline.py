@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.bpe import encode_and_decode, encoding_digests
+from cinetally.llm.bpe import encode_and_decode
 from cinetally.llm.decontamination import contaminated
 from cinetally.llm.line_dedup import dedup_lines
 from cinetally.llm.ngram_join import ngram_components
@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents with the tokenizer in ``$TOKENIZER_DIR``; return counts and digests."""
-    return encoding_digests(encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Encode the documents with the tokenizer in ``$TOKENIZER_DIR``; return their token ids and decoded texts."""
+    return encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinetally.llm.bpe import encode_and_decode
 from cinetally.llm.decontamination import common_subsequence, contaminated
 from cinetally.llm.license_scan import scan_licenses
@@ -83,6 +84,12 @@ def test_common_lines_with_repeated_and_missing_ids(spark):
         (0, "d\ne\nf\ng", 1), (0, "h", 0), (7, "a\nb", 1), (7, "c", 1), (7, "one\ntwo\nthree\nfour", 0), (9, "", 1), (9, line, 0)]
 
 
+def test_encoding_stage_returns_the_encoded_documents(spark):
+    docs = spark.createDataFrame([(1, "the film"), (None, None)], "doc_id BIGINT, text STRING")
+    out = {r.doc_id: (len(r.ids) > 0, r.decoded != "") for r in corpus_pipeline.encoding(spark, docs, "").collect()}
+    assert out == {1: (True, True), None: (False, False)}
+
+
 def test_quality_properties(docs, texts):
     got = rows(judge_quality(text_properties(docs)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert got == {i: brute.quality_counts(t) for i, t in texts.items()}
