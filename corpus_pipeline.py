@@ -17,7 +17,7 @@ from cinetally.llm.decontamination import contaminated
 from cinetally.llm.line_dedup import dedup_lines
 from cinetally.llm.ngram_join import ngram_components
 from cinetally.llm.quality_rules import judge_quality, text_properties
-from cinetally.operators.lineage import materialize
+from cinetally.operators.lineage import materialize, with_row_key
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +31,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_components(docs.select("doc_id", "text"))
-    return docs.join(groups.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id, or without an id if none has one."""
+    rows = with_row_key(docs, "_row")
+    groups = ngram_components(rows.select("_row", "text"), id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_common_lines_with_repeated_and_missing_ids(spark):
         (0, "d\ne\nf\ng", 1), (0, "h", 0), (7, "a\nb", 1), (7, "c", 1), (7, "one\ntwo\nthree\nfour", 0), (9, "", 1), (9, line, 0)]
 
 
+def test_near_duplicates_keep_one_row_of_each_group(spark, texts):
+    base, near = texts[7], texts[10]
+    rows = [(5, base), (5, base), (3, near), (None, base), (None, "alone"), (None, "twice"), (None, "twice"), (8, "other")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, near), (0, "alone"), (0, "twice"), (8, "other")])
+
+
 def test_encoding_stage_returns_the_encoded_documents(spark):
     docs = spark.createDataFrame([(1, "the film"), (None, None)], "doc_id BIGINT, text STRING")
     out = {r.doc_id: (len(r.ids) > 0, r.decoded != "") for r in corpus_pipeline.encoding(spark, docs, "").collect()}
