@@ -3,8 +3,9 @@
 Every pair of neighbouring words is hashed and joined to the places where the license
 templates hold that pair. A statement quoted in a text puts its matches on one diagonal
 (place in the text minus place in the template), so matches are counted per diagonal.
-Diagonals a few words apart are merged, which bridges inserted and missing words, and a
-merged span counts if it covers enough of the template. Everything is DataFrame code; the
+Diagonals a few words apart are merged, which bridges inserted and missing words. A merged
+span counts if its matches, taken in the order of both text and template, cover enough
+different places of the template. Everything is DataFrame code; the
 templates are parameters, so the table of their pairs is small and is broadcast.
 """
 
@@ -67,6 +68,22 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
     return table.select("template", "label", "is_phrase", "size", "words", F.posexplode(_pair_hashes("words")).alias("place", "pair"))
 
 
+def _places_in_order(matches: Column, size: Column) -> Column:
+    """The most matches (``at``, ``place``; sorted) that ascend in text and template, each at most MERGE diagonals from the one before."""
+    def step(state: Column, match: Column) -> Column:
+        fits = lambda end: ((end["at"] < match["at"]) & (end["place"] < match["place"])
+                            & (F.abs(match["at"] - match["place"] - end["at"] + end["place"]) <= MERGE))
+        before = F.transform(F.filter(state["ends"], fits), lambda end: end["length"])
+        length = F.coalesce(F.array_max(before), F.lit(0)) + 1
+        # Ends further back are out of reach, so long texts take linear time.
+        near = F.filter(state["ends"], lambda end: end["at"] + size + MERGE >= match["at"])
+        end = F.struct(match["at"].alias("at"), match["place"].alias("place"), length.alias("length"))
+        return F.struct(F.greatest(state["best"], length).alias("best"), F.concat(near, F.array(end)).alias("ends"))
+
+    none = F.array().cast("array<struct<at:int,place:int,length:int>>")
+    return F.aggregate(matches, F.struct(F.lit(0).alias("best"), none.alias("ends")), step, lambda state: state["best"])
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """``<id_col>, n_words, n_base, first_word, last_word, base_labels, labels, score`` per row of ``docs``.
@@ -84,17 +101,20 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     placed = texts.select("id", "words", F.posexplode(_pair_hashes("words")).alias("at", "pair")).join(pairs, "pair")
     placed = placed.filter(F.slice("words", F.col("at") + 1, 2) == F.slice("expected", F.col("place") + 1, 2))
     template = ["id", "template", "label", "is_phrase", "size"]
-    diagonals = placed.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.count("*").alias("votes"))
+    diagonals = placed.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set("place").alias("places")).withColumn("votes", F.size("places"))
     whole = diagonals.filter("is_phrase AND votes = size").select(
         "id", "label", "is_phrase", F.col("diagonal").alias("start"), F.lit(1.0).alias("cover"))
     order = Window.partitionBy("id", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MERGE, F.lit(False)).cast("int")
     merged = diagonals.filter("NOT is_phrase").withColumn("far", far).withColumn("span", F.sum("far").over(order))
-    merged = merged.groupBy(*template, "span").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
-                                                   F.max("votes").alias("best"))
-    cover = F.least(F.lit(1.0), F.col("votes") / F.col("size"))
-    found = merged.filter(F.when(F.col("size") + 1 >= LONG, cover >= MIN_COVER).otherwise(F.col("best") >= F.col("size"))).select(
-        "id", "label", "is_phrase", "start", cover.alias("cover"))
+    matches = F.transform("places", lambda p: F.struct((F.col("diagonal") + p).alias("at"), p.alias("place")))
+    merged = merged.groupBy(*template, "span").agg(F.min("diagonal").alias("start"), F.max("votes").alias("best"),
+                                                   F.flatten(F.collect_list(matches)).alias("matches"))
+    covered = F.size(F.array_distinct("matches.place")) / F.col("size")
+    in_order = _places_in_order(F.array_sort("matches"), F.col("size")) / F.col("size")
+    cover = F.when(F.col("size") + 1 < LONG, F.when(F.col("best") >= F.col("size"), 1.0)).when(covered >= MIN_COVER, in_order)
+    found = merged.select("id", "label", "is_phrase", "start", cover.alias("cover")).filter(F.col("cover") >= MIN_COVER)
     phrase = lambda column: F.when(F.col("is_phrase"), F.col(column))
     listed = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
     results = whole.unionByName(found).groupBy("id").agg(

@@ -108,6 +108,16 @@ def test_license_phrases(docs, texts):
     assert got == {i: brute.license_phrases(t) for i, t in texts.items()}
 
 
+def test_license_notices_need_different_places_in_order(spark):
+    """Made-up texts around the MIT notice: whole, with a word changed and one added, one phrase of it repeated, and its parts out of order."""
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    words = notice.split()
+    texts = [notice, notice.replace("any person", "any other person"), "free of charge " * 6, " ".join(words[8:] + words[:8]),
+             "free of charge " * 200 + notice]
+    got = rows(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")), "labels", "score")
+    assert got == {0: ("mit", 1.0), 1: ("mit", pytest.approx(14 / 15)), 2: ("", 0.0), 3: ("", 0.0), 4: ("mit", 1.0)}
+
+
 def test_encoding_equals_the_library(docs, texts):
     from tokenizers import Tokenizer
 
