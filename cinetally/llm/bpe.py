@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,33 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.wordhash import text_slices
 
-# Encoded words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
-# Pairs of tokens whose compatibility is remembered.
-REMEMBERED_PAIRS = 2_000_000
+# Memory for encoded words in each Python worker.
+REMEMBERED_BYTES = 100_000_000
+# What a word takes besides its own bytes and those of its ids.
+ENTRY_BYTES = 170
+# Pairs of tokens whose compatibility is remembered, at about 250 bytes each.
+REMEMBERED_PAIRS = 200_000
+
+
+class WordMemory(dict):
+    """The ids of words seen so far, as bytes, in bounded memory.
+
+    When it is full, the words that came last go: the common ones come first.
+    """
+
+    size = 0
+
+    def make_room(self) -> None:
+        if self.size > REMEMBERED_BYTES:
+            oldest = list(islice(self.items(), len(self) // 2))
+            self.clear()
+            self.size = 0
+            for word, ids in oldest:
+                self[word] = ids
+
+    def __setitem__(self, word: bytes, ids: bytes) -> None:
+        super().__setitem__(word, ids)
+        self.size += len(word) + len(ids) + ENTRY_BYTES
 
 
 class TrieEncoder:
@@ -151,12 +174,11 @@ class TrieEncoder:
         return [x for i, p in enumerate(pieces) for x in ([number, p] if i else [p])]
 
 
-def ids_of_texts(texts: list[str | None], known: dict[bytes, bytes],
+def ids_of_texts(texts: list[str | None], known: WordMemory,
                  encode: Callable[[list[str]], list[list[int]]]) -> list[np.ndarray]:
     """The ids of each text, encoding only words that ``known`` does not hold yet."""
     words = [(text or "").encode().split() for text in texts]
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
+    known.make_room()
     new = list({w for text in words for w in text if w not in known})
     for at in range(0, len(new), 50_000):
         part = new[at : at + 50_000]
@@ -187,7 +209,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
         # A broadcast value lives as long as its Python worker, so later tasks find the words of earlier ones.
         state = shared.value
         if "encoder" not in state:
-            state |= {"encoder": TrieEncoder(state["definition"]), "known": {}}
+            state |= {"encoder": TrieEncoder(state["definition"]), "known": WordMemory()}
         encoder, known = state["encoder"], state["known"]
         tokens = {number: token for token, number in [*encoder.ids.items(), *encoder.special.items()]}
         for batch in text_slices(batches, "text"):

@@ -156,28 +156,35 @@ def _passages(step: np.ndarray, terms: np.ndarray, items: Items, starts: int) ->
     return at, sum(steps[slot[at + k]] for k in parts)
 
 
+def _matches(texts: pa.Array, items: Items) -> dict[tuple[int, int], tuple[float, bool, float]]:
+    """``overlap, answer, cosine`` of each text (by position) and item (by position) that it contains."""
+    words = hash_words(texts, lower=True, plain=True)
+    numbers = term_numbers(words.hash, items.terms)
+    useful = np.flatnonzero((numbers >= 0) & items.space.any(1)[numbers])
+    best: dict[tuple[int, int], tuple] = {}
+    if not len(useful):
+        return best
+    at, passages = _passages(useful // STEP, numbers[useful], items, len(words.hash) // STEP + 1)
+    length = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
+    for low in range(0, len(at), 4096):
+        some = at[low : low + 4096]
+        reach = passages[low : low + 4096] @ items.vectors.T
+        cosine = reach / length[low : low + 4096, None]
+        for p, i in zip(*np.nonzero((cosine >= MIN_COSINE) & (reach >= items.least))):
+            for text in _texts_at(words.first, int(some[p]) * STEP):
+                found = _overlap(words, text, int(some[p]) * STEP, items.words[i])
+                key = (text, int(i))
+                if found and found[0] > best.get(key, (0,))[0]:
+                    best[key] = (*found, float(cosine[p, i]))
+    return best
+
+
 def _search(shared):
+    """A row per text and item that it contains."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(**shared.value)
         for batch in text_slices(batches, "text"):
-            words = hash_words(batch.column("text"), lower=True, plain=True)
-            numbers = term_numbers(words.hash, items.terms)
-            useful = np.flatnonzero((numbers >= 0) & items.space.any(1)[numbers])
-            if not len(useful):
-                continue
-            at, passages = _passages(useful // STEP, numbers[useful], items, len(words.hash) // STEP + 1)
-            length = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
-            best: dict[tuple[int, int], tuple] = {}
-            for low in range(0, len(at), 4096):
-                some = at[low : low + 4096]
-                reach = passages[low : low + 4096] @ items.vectors.T
-                cosine = reach / length[low : low + 4096, None]
-                for p, i in zip(*np.nonzero((cosine >= MIN_COSINE) & (reach >= items.least))):
-                    for text in _texts_at(words.first, int(some[p]) * STEP):
-                        found = _overlap(words, text, int(some[p]) * STEP, items.words[i])
-                        key = (text, int(i))
-                        if found and found[0] > best.get(key, (0,))[0]:
-                            best[key] = (*found, float(cosine[p, i]))
+            best = _matches(batch.column("text"), items)
             if best:
                 ids = batch.column("id").take(pa.array([text for text, _ in best]))
                 yield pa.RecordBatch.from_arrays(
@@ -187,6 +194,18 @@ def _search(shared):
     return run
 
 
+def _without(shared, text_col: str):
+    """The rows whose text contains no item, as they are."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = Items(**shared.value)
+        for batch in text_slices(batches, text_col):
+            clean = np.ones(len(batch), bool)
+            clean[[text for text, _ in _matches(batch.column(text_col), items)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
 def _texts_at(first: np.ndarray, start: int) -> range:
     """The texts that a passage starting at this word touches."""
     return range(int(np.searchsorted(first, start, "right")) - 1,
@@ -205,22 +224,11 @@ def _overlap(words, text: int, start: int, item: np.ndarray) -> tuple[float, boo
     return (share, answer) if share >= MIN_OVERLAP or answer else None
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id") -> DataFrame:
-    """``<id_col>, item_id, overlap, answer, cosine``: a row per document and item that it contains.
-
-    Words are compared with A-Z lower-cased and without punctuation. ``overlap`` is the share of
-    the item's words found in order, ``answer`` tells whether its last words follow each other
-    there. Documents and items without words match nothing, and without items there are no
-    rows. Repeated documents and items are reported each. Rows whose document or item id
-    is NULL are reported with it. Other columns of ``docs`` are not read.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset=["text"])
+def item_blocks(texts: DataFrame, benchmark: DataFrame, item_col: str) -> Iterator[Items]:
+    """The benchmark in blocks of about ``BLOCK_ITEMS`` items, each with its latent space; ``texts`` has a column ``text``."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("id"), "text").dropna(subset=["text"])
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     block_of = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
-    schema = "id long, item_id long, overlap double, answer boolean, cosine double"
-    results = [docs.sparkSession.createDataFrame([], schema)]
     for block in range(blocks):
         chosen = items.filter(block_of == block)
         rows = [(r.id, r.text) for r in chosen.toLocalIterator()]  # about BLOCK_ITEMS items
@@ -242,11 +250,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         data.vectors = vectors / np.maximum(lengths, 1e-9)[:, None]
         data.least = lengths * MIN_WEIGHT * np.minimum(1, (PASSAGE - STEP) / np.array([len(w) for w in data.words]))
         data.most = reach_bounds(data.space, data.vectors, data.least)
-        results.append(texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(vars(data))), schema))
+        yield data
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 item_col: str = "item_id") -> DataFrame:
+    """``<id_col>, item_id, overlap, answer, cosine``: a row per document and item that it contains.
+
+    Words are compared with A-Z lower-cased and without punctuation. ``overlap`` is the share of
+    the item's words found in order, ``answer`` tells whether its last words follow each other
+    there. Documents and items without words match nothing, and without items there are no
+    rows. Repeated documents and items are reported each. Rows whose document or item id
+    is NULL are reported with it. Other columns of ``docs`` are not read.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    schema = "id long, item_id long, overlap double, answer boolean, cosine double"
+    share = docs.sparkSession.sparkContext.broadcast
+    results = [docs.sparkSession.createDataFrame([], schema)]
+    results += [texts.mapInArrow(_search(share(vars(items))), schema) for items in item_blocks(texts, benchmark, item_col)]
     found = materialize(reduce(DataFrame.unionByName, results), "contaminated")
     return found.withColumnRenamed("id", id_col)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+    """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns.
+
+    Each row is judged by its own text, so ids may repeat or be missing. Texts that are NULL or
+    empty stay, and so does every row if there are no items.
+    """
+    texts = docs.select(F.col(text_col).alias("text"))
+    for items in item_blocks(texts, benchmark, item_col):
+        docs = docs.mapInArrow(_without(docs.sparkSession.sparkContext.broadcast(vars(items)), text_col), docs.schema)
+    return docs
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that contain an item of the benchmark."""
     return contaminated(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

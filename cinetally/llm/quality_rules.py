@@ -146,6 +146,11 @@ def fit_rates(votes: DataFrame, names: list[str], iterations: int = ITERATIONS)
     return share, rates
 
 
+def base_failed() -> Column:
+    """Whether a text is too short or repeats itself too much to be kept, whatever the rules say."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def judge_quality(properties: DataFrame) -> DataFrame:
     """The rows of ``text_properties`` with ``base_failed``, ``p_good`` and ``kept``.
 
@@ -159,13 +164,25 @@ def judge_quality(properties: DataFrame) -> DataFrame:
     votes = rule_votes()
     known = materialize(properties, "properties").select("*", *votes)
     share, rates = fit_rates(known, list(RULES))
-    judged = known.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    judged = judged.withColumn("p_good", posterior(share, rates))
+    judged = known.withColumn("base_failed", base_failed()).withColumn("p_good", posterior(share, rates))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
     return judged.drop(*[f"_{name}" for name in RULES])
 
 
+def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns as they were.
+
+    The texts are read once for the fit and once for the verdicts instead of being written
+    in between, so memory and disk hold no copies of them. NULL and empty texts go. Repeated
+    rows are all kept or all go, and an empty table stays empty.
+    """
+    known = text_properties(docs.select(F.struct("*").alias("_row")), f"_row.{text_col}").select("*", *rule_votes())
+    share, rates = fit_rates(known, list(RULES))
+    # Spark would test rows before it counts, counting anew for each use of a count, if the test didn't need the row number.
+    counted = known.withColumn("_at", F.monotonically_increasing_id())
+    return counted.filter(~base_failed() & (posterior(share, rates) >= 0.5) & (F.col("_at") >= 0)).select("_row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every document, with the properties it rests on."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")

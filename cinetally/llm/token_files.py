@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.config import fresh_checkpoint_path
-from cinetally.llm.bpe import ids_of_texts
+from cinetally.llm.bpe import WordMemory, ids_of_texts
 from cinetally.llm.wordhash import text_slices
 from cinetally.operators.lineage import materialize
 
@@ -139,7 +139,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         # A broadcast value lives as long as its Python worker, so later tasks find the words of earlier ones.
         state = shared.value
         if "tokenizer" not in state:
-            state |= {"tokenizer": Tokenizer.from_str(state["definition"]), "known": {}}
+            state |= {"tokenizer": Tokenizer.from_str(state["definition"]), "known": WordMemory()}
         tokenizer, known = state["tokenizer"], state["known"]
         bits = max(1, (max(tokenizer.get_vocab_size() - 1, end_id)).bit_length())
         end = np.array([end_id], np.uint32)
