@@ -13,21 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.llm.bpe import encode_and_decode
-from cinetally.llm.decontamination import contaminated
+from cinetally.llm.decontamination import drop_contaminated
 from cinetally.llm.line_dedup import dedup_lines
 from cinetally.llm.ngram_join import ngram_components
-from cinetally.llm.quality_rules import judge_quality, text_properties
+from cinetally.llm.quality_rules import keep_good_texts
 from cinetally.operators.lineage import materialize, with_row_key
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return judge_quality(text_properties(docs)).filter("kept").select(docs.columns)
+    """Drop the documents that the quality rules reject; those without a text are among them.
+
+    Each row is judged by its own text, so ids may repeat or be missing.
+    """
+    return keep_good_texts(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that many documents share out of all but one of them."""
-    return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Take lines that many documents share out of all but one of them, and count ``n_chars`` anew if there is such a column.
+
+    Every row is a document of its own, whatever its id. A NULL text becomes an empty one.
+    """
+    names = {name: f"_{i}" for i, name in enumerate(docs.columns)}  # so that no column is taken for a count
+    out = dedup_lines(docs.toDF(*names.values()), names["doc_id"], names["text"]).select(*names.values()).toDF(*names)
+    if "n_chars" in names:
+        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return out
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,13 +49,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
-    found = contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain an item of the benchmark.
+
+    Each row is judged by its own text, so ids may repeat or be missing, and rows without a text stay.
+    """
+    return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents with the tokenizer in ``$TOKENIZER_DIR``; return their token ids and decoded texts."""
+    """Encode the documents with the tokenizer in ``$TOKENIZER_DIR``; return their token ids and decoded texts.
+
+    One row per document, whatever its id; a NULL or empty text has no ids and an empty decoded text.
+    """
     return encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
