@@ -72,3 +72,11 @@ def with_running_count(df: DataFrame, order_col: str, flag_col: str, out_col: st
     rows = _with_earlier(_in_ranges(df, order_col, buckets), flagged, F.sum)
     upto = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(out_col, flagged.over(upto) + F.coalesce("_earlier", F.lit(0))).select(*df.columns, out_col)
+
+
+def with_running_sum(df: DataFrame, order_by: Order, value_col: str, out_col: str, buckets: int | None = None) -> DataFrame:
+    """``out_col`` = sum of ``value_col`` over all rows earlier in ``order_by`` order (0 for the first)."""
+    rows = _with_earlier(_in_ranges(df, order_by, buckets), F.sum(value_col), F.sum)
+    before = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)) + F.coalesce("_earlier", F.lit(0))).select(
+        *df.columns, out_col)
