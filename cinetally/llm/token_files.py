@@ -16,7 +16,6 @@ Any range of ids is read by unpacking the blocks it touches, all ids of a block
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -26,13 +25,13 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.config import fresh_checkpoint_path
 from cinetally.llm.bpe import WordMemory, ids_of_texts
+from cinetally.llm.files import file_system
 from cinetally.llm.wordhash import text_slices
 from cinetally.operators.lineage import materialize
 
@@ -70,16 +69,11 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1)[:count] & np.uint32(2**bits - 1)
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, as every executor reaches it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if ":" in path else os.path.abspath(path))
-
-
 class TokenFile:
     """Random access to one file of token ids."""
 
     def __init__(self, path: str):
-        system, name = _open(path)
+        system, name = file_system(path)
         self.file = system.open_input_file(name)
         magic, self.bits, self.block, blocks, documents, self.n_ids = struct.unpack(HEADER, self.file.read(struct.calcsize(HEADER)))
         if magic != b"TIDS":
@@ -158,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         ends = np.cumsum(np.concatenate(sizes))
         shard = TaskContext.get().partitionId()
         path = f"{folder}/part-{shard:06d}.ids"
-        system, name = _open(path)
+        system, name = file_system(path)
         system.create_dir(os.path.dirname(name), recursive=True)
         unfinished = f"{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as out:
