@@ -27,12 +27,11 @@ from cinetally.operators.lineage import materialize
 from cinetally.sinks.tables import ResultTable, append_with_ids, as_text_columns
 from cinetally.sources.tables import SEARCH_RESPONSES, read_table
 
-# Declared schema of a search response body.
-BODY_SCHEMA = (
-    "total_hits BIGINT, matches ARRAY<STRUCT<post_url: STRING, cover_image: STRING, title: STRING, "
-    "excerpt: STRING, published_date: STRING>>"
-)
+# Declared schema of a search response body. Each match is first taken as JSON text of its own, so that
+# one of an unexpected kind costs its own fields only.
+BODY_SCHEMA = "total_hits BIGINT, matches ARRAY<STRING>"
 HIT_FIELDS = ["post_url", "cover_image", "title", "excerpt", "published_date"]
+HIT_SCHEMA = ", ".join(f"{field} STRING" for field in HIT_FIELDS)
 RESPONSE_KEYS = ["response_id", "run_id", "source_host", "keyword", "keyword_pos"]
 DEFAULT_SEARCH_BASE = "https://search.example.net/backend/search/"
 HITS_PER_KEYWORD = 5
@@ -48,12 +47,18 @@ MISSING_CONTENT = "url STRING, page_id BIGINT, fetched_at TIMESTAMP, error STRIN
 
 
 # ---------------------------------------------------------------- parsing
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object: as the first element of an array it must leave room for the second."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end of body"]')), "ARRAY<STRING>")
+    return text.rlike(r"^\s*\{") & F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end of body"), F.lit(False))
+
+
 def response_problem() -> Column:
     """Why a response is unusable, or NULL: it needs status 200 and a JSON object body."""
     return (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(F.col("body").isNull(), "body is NULL")
-        .when(F.json_object_keys("body").isNull(), "body is not a JSON object")
+        .when(~is_json_object(F.col("body")), "body is not a JSON object")
     )
 
 
@@ -67,13 +72,15 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 def hits_of(checked: DataFrame, cap: int | None = None) -> DataFrame:
     """One row per element of ``matches`` of each usable response, with its 1-based position.
 
+    An element that is no JSON object, such as a number, has NULL fields.
     With ``cap`` the array is cut to its first ``cap`` elements before exploding.
     """
     matches = F.col("parsed.matches")
     if cap is not None:
         matches = F.slice(matches, 1, cap)
     usable = checked.filter(F.col("reason").isNull())
-    exploded = usable.select(*RESPONSE_KEYS, F.posexplode(matches).alias("_pos", "_hit"))
+    exploded = usable.select(*RESPONSE_KEYS, F.posexplode(matches).alias("_pos", "_match")).withColumn(
+        "_hit", F.from_json("_match", HIT_SCHEMA))
     return exploded.select(
         *RESPONSE_KEYS,
         (F.col("_pos") + 1).cast("int").alias("hit_pos"),

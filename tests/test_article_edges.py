@@ -46,6 +46,22 @@ def test_parse_quarantines_and_keeps_positions(spark):
     assert sorted(r.response_id for r in quarantine.collect()) == [2, 3, 5, 6]
 
 
+def test_every_match_gives_a_row_and_the_whole_body_counts(spark):
+    rows = [
+        response(1, 1, 1, [hit(1), "x", None, 5, [hit(2)], hit(3)]),
+        response(2, 1, 2, '{"matches": [{"title": "a"}]} and more'),
+        response(3, 1, 3, '{"matches": [{"title": "a"}]}]'),
+        response(4, 1, 4, '{"matches": [{"title": "a"}]}, {"matches": []}'),
+        response(5, 1, 5, '\n {"matches": [{"title": "a", "post_url": 7}]} \n'),
+        response(6, 1, 6, '"{}"'),
+        response(7, 1, 7, '{"matches": "a"}'),
+    ]
+    hits, quarantine = parse_search_hits(spark.createDataFrame(rows, SEARCH_RESPONSES))
+    got = sorted((r.response_id, r.hit_pos, r.title or "") for r in hits.collect())
+    assert got == [(1, 1, "T1"), (1, 2, ""), (1, 3, ""), (1, 4, ""), (1, 5, ""), (1, 6, "T3"), (5, 1, "a")]
+    assert sorted(r.response_id for r in quarantine.collect()) == [2, 3, 4, 6]
+
+
 def test_cap_applies_before_cleaning_and_dedup_keeps_first(spark):
     matches = [hit(1, title=None), hit(2), hit(2, post_url="https://mirror.example.org/2/"), hit(4), hit(5), hit(6)]
     rows = [response(1, 7, 1, matches), response(2, 7, 2, [hit(2, post_url="https://other.example.org/2/")],
