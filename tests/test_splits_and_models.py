@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.operators import tastes
 from cinetally.operators.bias import fit_biases
+from cinetally.operators.tastes import best_films
 from cinetally.plans import models, sentiment
+from cinetally.plans.loads import current_ratings_from
 from cinetally.plans.models import recommend
 from cinetally.plans.splits import holdout_assign, kfold_assign
 from cinetally.sources.tables import FILMS, GENRES
@@ -61,25 +65,62 @@ def test_bias_model_matches_brute_force(spark):
     assert {r.user_id: r.b_u for r in model.users.collect()} == pytest.approx(bu)
 
 
-def test_recommendations_against_brute_force(spark):
-    rng = random.Random(5)
-    rows = list({(rng.randint(1, 15), rng.randint(1, 40)): rng.randint(1, 5) for _ in range(250)}.items())
-    rows = [(u, i, r) for (u, i), r in rows]
-    cur = current(spark, rows)
-    flags = [0] * len(GENRES)
-    films = spark.createDataFrame([(i, f"f{i}", None, None, None, *flags) for i in range(1, 46)], FILMS)
-    model = fit_biases(cur)
+def test_best_films_against_brute_force(spark, monkeypatch):
+    """Random tastes, in several lots and blocks of films; some members have seen nearly all of them."""
+    monkeypatch.setattr(tastes, "FILMS_AT_ONCE", 150)
+    monkeypatch.setattr(tastes, "FILM_BLOCK", 16)
+    rng = np.random.default_rng(7)
+    films = [(int(i), t.tolist(), float(a)) for i, t, a in zip(rng.permutation(10**12 + np.arange(400)), rng.normal(size=(400, 8)), rng.integers(0, 9, 400))]
+    ids = [i for i, *_ in films]
+    members = [(u, rng.normal(size=8).tolist() if u % 4 else None, rng.choice(ids, (0, 5, 120, 396)[u % 4], replace=False).tolist() or None) for u in range(40)]
+    asked = spark.createDataFrame(members, "user_id BIGINT, taste ARRAY<FLOAT>, seen ARRAY<BIGINT>")
     got = {}
-    for r in recommend(model, cur, films, n=10, chunk=7).collect():
-        got.setdefault(r.user_id, []).append((r.rank, r.item_id))
-    bi = {r.item_id: r.b_i for r in model.items.collect()}
-    order = sorted(range(1, 46), key=lambda i: (-bi.get(i, 0.0), i))
-    rated = {}
-    for u, i, _ in rows:
-        rated.setdefault(u, set()).add(i)
-    for u, seen in rated.items():
-        want = [i for i in order if i not in seen][:10]
-        assert [i for _, i in sorted(got[u])] == want
+    for r in best_films(asked, spark.createDataFrame(films, "item_id BIGINT, taste ARRAY<FLOAT>, appeal DOUBLE"), 10, 0.5).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.item_id, pytest.approx(r.score, abs=1e-5)))
+    for user, taste, seen in members:
+        score = {i: a + 0.5 * float(np.dot(taste or [0] * 8, t)) for i, t, a in films if i not in (seen or ())}
+        assert got[user] == [(i, score[i]) for i in sorted(score, key=lambda i: (-score[i], i))[:10]]
+
+
+def test_opposite_tastes_get_different_films(spark):
+    """Two made-up groups rate films of their own and a few common ones; nobody rated the last film."""
+    rng = random.Random(5)
+    rated = {(u, i) for u in range(60) for i in rng.sample(range(u % 2 * 100, u % 2 * 100 + 20), 12)} | {(u, 300) for u in range(60)}
+    films = spark.createDataFrame([(i,) for i in [*range(20), *range(100, 120), 300, 400]], "item_id BIGINT")
+    rows = recommend(spark.createDataFrame(sorted(rated), "user_id BIGINT, item_id BIGINT"), films, n=5).collect()
+    own = sum(r.item_id // 100 == r.user_id % 2 for r in rows)
+    assert len(rows) == 60 * 5 and own >= 0.95 * len(rows)
+    assert not {(r.user_id, r.item_id) for r in rows} & rated
+    every = recommend(spark.createDataFrame(sorted(rated), "user_id BIGINT, item_id BIGINT"), films, n=50).collect()
+    assert {r.user_id for r in every if r.item_id == 400} == set(range(60)) and len(every) == 60 * 42 - len(rated)
+
+
+def test_recommendation_hits_equal_plain_counts(spark, sf0001):
+    rows = holdout_assign(current_ratings_from(spark, sf0001)).toPandas()
+    for r in models.recommendation_holdout_eval(spark, sf0001).collect():
+        split = {name: part for name, part in rows[rows.holdout == r.holdout].groupby("split")}
+        popular = split["train"].item_id.value_counts()
+        order = sorted(popular.index, key=lambda i: (-popular[i], i))
+        seen = split["train"].groupby("user_id").item_id.agg(set).to_dict()
+        hits = sum(len(set(items) & set([i for i in order if i not in seen.get(u, ())][:10])) for u, items in split["test"].groupby("user_id").item_id)
+        assert (r.users, r.test_rows, r.baseline_hits) == (split["test"].user_id.nunique(), len(split["test"]), hits)
+        assert 0.95 * hits <= r.hits <= r.test_rows
+
+
+def plain_baseline(rows: pd.DataFrame) -> tuple[int, float]:
+    """Number of test rows, and the error of predicting them by their film's mean training rating."""
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    guess = test.item_id.map(train.groupby("item_id").rating.mean()).fillna(train.rating.mean())
+    return len(test), float(((guess - test.rating) ** 2).mean() ** 0.5)
+
+
+def test_evaluations_report_the_exact_baseline(spark, sf0001):
+    current = current_ratings_from(spark, sf0001)
+    for group, assigned, found in (("fold", kfold_assign(current), models.rating_model_kfold_eval(spark, sf0001)),
+                                   ("holdout", holdout_assign(current), models.rating_model_holdout_eval(spark, sf0001))):
+        rows = assigned.withColumn("rating", F.col("rating").cast("double")).toPandas()
+        want = {name: plain_baseline(part) for name, part in rows.groupby(group)}
+        assert {r[0]: (r.test_rows, pytest.approx(r.baseline_rmse)) for r in found.collect()} == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
