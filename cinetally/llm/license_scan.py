@@ -7,6 +7,7 @@ Diagonals a few words apart are merged, which bridges inserted and missing words
 span counts if its matches, taken in the order of both text and template, cover enough
 different places of the template. Everything is DataFrame code; the
 templates are parameters, so the table of their pairs is small and is broadcast.
+A hash of id and text stands for a row, so rows need no ids of their own.
 """
 
 from __future__ import annotations
@@ -91,12 +92,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base`` counts the places of the phrases (of at least two words), ``first_word`` and
     ``last_word`` are their smallest and largest start, and ``base_labels`` their labels.
     ``labels`` adds those of the notices found. ``score`` is the largest covered share of a
-    template that counts, 0 without any. NULL and empty texts have no words. Rows that
-    repeat an id are taken together: each gets the places of all. A row with a NULL id has no
-    places. Other columns are not read.
+    template that counts, 0 without any. NULL and empty texts have no words. Each row
+    has its own places, also if its id is repeated or NULL. Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), plain_words(F.col(text_col)).alias("_parts"))
-    texts = texts.select("id", _without_edges("_parts").alias("words"))
+    texts = docs.select(F.col(id_col).alias("own"), F.xxhash64(id_col, text_col).alias("id"), plain_words(F.col(text_col)).alias("_parts"))
+    texts = texts.select("own", "id", _without_edges("_parts").alias("words"))
     pairs = F.broadcast(template_pairs(docs.sparkSession, phrases, notices).withColumnRenamed("words", "expected"))
     placed = texts.select("id", "words", F.posexplode(_pair_hashes("words")).alias("at", "pair")).join(pairs, "pair")
     placed = placed.filter(F.slice("words", F.col("at") + 1, 2) == F.slice("expected", F.col("place") + 1, 2))
@@ -121,8 +121,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.count(phrase("start")).alias("n_base"), F.min(phrase("start")).cast("long").alias("first_word"),
         F.max(phrase("start")).cast("long").alias("last_word"), listed(phrase("label")).alias("base_labels"),
         listed(F.col("label")).alias("labels"), F.max("cover").alias("score"))
-    out = texts.select("id", F.size("words").cast("long").alias("n_words")).join(results, "id", "left")
-    return out.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}).withColumnRenamed("id", id_col)
+    out = texts.select("own", "id", F.size("words").cast("long").alias("n_words")).join(results, "id", "left").drop("id")
+    return out.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}).withColumnRenamed("own", id_col)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A logistic regression on labelled documents gives each document a probability of being
 good. Sites add what their other documents say: for each host, and for each path below it,
-the documents' probabilities are summed, and the site's posterior mean lies between its own
-mean and that of the level above. How far sparse sites are drawn upwards is estimated from
+the documents' probabilities are summed, less the document's own, and the site's posterior mean
+lies between this mean and that of the level above. How far sparse sites are drawn upwards is estimated from
 how much sites differ (empirical Bayes), so one odd document does not condemn its site.
 Document and site evidence are then combined as odds.
 
@@ -64,15 +64,17 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def site_posteriors(scored: DataFrame, levels: list[str]) -> DataFrame:
-    """``levels, site``: the posterior mean of ``p`` for each site of the lowest level.
+def site_sums(scored: DataFrame, levels: list[str]) -> tuple[DataFrame, list[float]]:
+    """``levels, sums``, and how many documents each level's prior weighs.
 
-    Each level is shrunk towards the one above, the first towards the mean of all.
+    ``sums`` holds ``n`` and ``good``, the sum of ``p``, over all documents and then for the site
+    at each level.
     """
     sites = materialize(scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("p").alias("good")), "sites")
     total, good = sites.agg(F.sum("n"), F.sum("good")).first()
     mean = good / total if total else 0.5
-    above, joined = sites.select(*levels).withColumn("site", F.lit(mean)), []
+    pair = lambda n, good: F.struct(n.cast("double").alias("n"), good.cast("double").alias("good"))
+    sums, joined, weights = sites.select(*levels, F.array(pair(F.lit(total or 0), F.lit(good or 0.0))).alias("sums")), [], []
     for level in levels:
         joined.append(level)
         own = sites.groupBy(*joined).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -80,11 +82,28 @@ def site_posteriors(scored: DataFrame, levels: list[str]) -> DataFrame:
         spread, chance = own.agg(F.sum(F.col("n") * (F.col("good") / F.col("n") - mean) ** 2) / F.sum("n"),
                                  F.count("*") * mean * (1 - mean) / F.sum("n")).first()
         between = max((spread or 0) - (chance or 0), 1e-9)
-        weight = min(max(mean * (1 - mean) / between - 1, PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1])
+        weights.append(min(max(mean * (1 - mean) / between - 1, PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1]))
         keys = [F.col(f"a.{c}").eqNullSafe(F.col(f"o.{c}")) for c in joined]
-        above = above.alias("a").join(own.alias("o"), keys).select(
-            *[F.col(f"a.{c}") for c in levels], ((F.col("good") + weight * F.col("site")) / (F.col("n") + weight)).alias("site"))
-    return above
+        sums = sums.alias("a").join(own.alias("o"), keys).select(
+            *[F.col(f"a.{c}") for c in levels], F.concat("sums", F.array(pair(F.col("n"), F.col("good")))).alias("sums"))
+    return sums, weights
+
+
+def site_posteriors(weights: list[float]) -> tuple[Column, Column]:
+    """The mean of ``p`` over all other documents, and the posterior mean of the document's site without it.
+
+    Each level is shrunk towards the one above, the first towards the mean of all.
+    """
+    def others(level: int) -> tuple[Column, Column]:
+        sums = F.get("sums", F.lit(level))
+        return sums["n"] - 1, F.greatest(sums["good"] - F.col("p"), F.lit(0.0))
+
+    n, good = others(0)
+    mean = site = F.when(n > 0, F.try_divide(good, n)).otherwise(0.5)
+    for level, weight in enumerate(weights, 1):
+        n, good = others(level)
+        site = (good + weight * site) / (n + weight)
+    return mean, site
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, levels: list[str], id_col: str = "doc_id", text_col: str = "text",
@@ -112,13 +131,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, levels: list[str], id_c
     else:
         scored = features.select("id", *levels, F.lit(0.5).alias("p"))
     scored = materialize(scored, "scored")
-    sites = site_posteriors(scored, levels)
-    mean = scored.agg(F.avg("p")).first()[0] or 0.5
+    sites, weights = site_sums(scored, levels)
+    mean, site = site_posteriors(weights)
     same = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in levels]
-    odds = _log_odds(F.col("p")) + _log_odds(F.col("site")) - _log_odds(F.lit(mean))
-    return scored.alias("d").join(sites.alias("s"), same).select(
-        F.col("id").alias(id_col), *[F.col(f"d.{c}") for c in levels], F.col("p").alias("p_text"), F.col("site").alias("p_site"),
-        (1 / (1 + F.exp(-odds))).alias("p_good")).withColumn("kept", F.col("p_good") >= 0.5)
+    joined = scored.alias("d").join(sites.alias("s"), same).select("id", *[F.col(f"d.{c}") for c in levels], "p", mean.alias("mean"), site.alias("site"))
+    odds = _log_odds(F.col("p")) + _log_odds(F.col("site")) - _log_odds(F.col("mean"))
+    return joined.select(F.col("id").alias(id_col), *levels, F.col("p").alias("p_text"), F.col("site").alias("p_site"),
+                         (1 / (1 + F.exp(-odds))).alias("p_good")).withColumn("kept", F.col("p_good") >= 0.5)
 
 
 def document_quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:

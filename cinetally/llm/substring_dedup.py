@@ -10,6 +10,9 @@ them, and only those, are hashed as a whole and counted.
 Equal hashes are found by sorting, not by pairing, so a passage in a third of all texts
 costs one row per occurrence. Of equal hashes in one slice of text only one row is dealt
 by hash; the others are known to be repeated and are dealt evenly.
+
+A hash of id and text stands for a row. Rows that are equal in both share it, which does no
+harm: they hold the same repeated passages.
 """
 
 from __future__ import annotations
@@ -124,7 +127,7 @@ def _by_text(rows: DataFrame, repeated: bool, name: str) -> DataFrame:
     """``id`` and the sorted places of its repeated (or single) rows."""
     sorted_rows = rows.repartition("key").sortWithinPartitions("key", "info")
     found = sorted_rows.mapInArrow(_compare(repeated), "id long, at int")
-    return found.groupBy("id").agg(F.array_sort(F.collect_list("at")).alias(name))
+    return found.groupBy("id").agg(F.array_sort(F.collect_set("at")).alias(name))
 
 
 def _kept(window: int):
@@ -149,9 +152,9 @@ def _kept(window: int):
                 own = (text or "").encode().split()
                 texts.append(b" ".join([w for w, g in zip(own, gone[i:j].tolist()) if not g] if n else own).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(words.first).astype(np.int64)), pa.array(np.diff(removed).astype(np.int64)),
+                [batch.column("own"), pa.array(np.diff(words.first).astype(np.int64)), pa.array(np.diff(removed).astype(np.int64)),
                  pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts]), pa.array(texts)],
-                names=["id", "n_words", "n_removed", "kept_sha256", "kept"])
+                names=["own", "n_words", "n_removed", "kept_sha256", "kept"])
 
     return run
 
@@ -162,23 +165,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Every word goes that lies in a window of ``window`` words (at least ``PERIOD``) whose
     word sequence also starts anywhere else in ``docs``, the same text included; windows are
     judged on the input. ``kept`` joins the other words by one space. NULL and empty texts
-    have no words. Ids must be unique and not NULL: a row with a NULL id is returned as it
-    is, and rows that repeat an id lose the passages of all of them that lie at these
-    places. Other columns are not read.
+    have no words. Each row loses its own repeated passages, also if its id is repeated or
+    NULL. Other columns are not read.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = materialize(_by_text(texts.filter("id IS NOT NULL").mapInArrow(_anchors(window), _ROWS), True, "anchors"), "anchors")
+    texts = docs.select(F.col(id_col).cast("long").alias("own"), F.xxhash64(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    shared = materialize(_by_text(texts.select("id", "text").mapInArrow(_anchors(window), _ROWS), True, "anchors"), "anchors")
     marked = maybe_among(texts, "id", shared.select("id"))
     touched = marked.filter("maybe").drop("maybe").join(shared, "id", "left")
     single = _by_text(touched.filter("anchors IS NOT NULL").mapInArrow(_windows(window), _ROWS), False, "single")
     touched = touched.join(single, "id", "left")
     alone = marked.filter("NOT maybe").select(
-        "id", "text", F.lit(None).cast("array<int>").alias("anchors"), F.lit(None).cast("array<int>").alias("single"))
-    schema = "id long, n_words long, n_removed long, kept_sha256 string, kept string"
+        "own", "id", "text", F.lit(None).cast("array<int>").alias("anchors"), F.lit(None).cast("array<int>").alias("single"))
+    schema = "own long, n_words long, n_removed long, kept_sha256 string, kept string"
     out = touched.mapInArrow(_kept(window), schema).unionByName(alone.mapInArrow(_kept(window), schema))
-    return out.withColumnRenamed("id", id_col)
+    return out.withColumnRenamed("own", id_col)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
