@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.llm.text import SPACE, lower_ascii
-from cinetally.operators.lineage import with_row_key
+from cinetally.operators.lineage import materialize, with_row_key
 
 # Lines shorter than this many characters are never dropped.
 MIN_LENGTH = 20
@@ -55,7 +55,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = with_row_key(docs.drop("n_lines", "n_dropped"), "_row")
     keyed = docs.select(F.col("_row").alias("row"), F.col(id_col).alias("id"), F.split(lower_ascii(text), "\n").alias("raw"))
     keyed = keyed.select("row", "id", F.transform("raw", lambda line: F.btrim(line, F.lit(SPACE))).alias("lines"))
-    common = common_lines(keyed, min_length, min_documents)
+    # Written first, so that its size is known and a line in very many documents can be split between tasks.
+    common = materialize(common_lines(keyed, min_length, min_documents), "common-lines")
     placed = keyed.select("row", F.posexplode("lines").alias("at", "key")).filter(F.char_length("key") >= min_length)
     placed = placed.select("row", "at", *_hash(F.col("key")))
     dropped = placed.join(common, ["h1", "h2"]).filter("row != keeper")

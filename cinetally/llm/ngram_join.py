@@ -207,8 +207,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     heads = bands.groupBy("band").agg(F.min("id").alias("group"), F.count("*").alias("n")).filter("n > 1")
     met = bands.join(heads.select("band", "group"), "band").select("group", "id").distinct()
     met = materialize(met, "groups")
-    blocks = met.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    dealt = met.join(blocks, "group").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    # Only the few groups of several blocks are written, so that their texts can be dealt without gathering them.
+    blocks = met.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")).filter("blocks > 1")
+    dealt = met.join(materialize(blocks, "large-groups"), "group", "left").fillna(1, ["blocks"])
+    dealt = dealt.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "group", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     wanted = met.select("id").distinct()
