@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.lineage import materialize
+from cinetally.operators.lineage import materialize, small_side
 from cinetally.operators.ordered import with_running_sum
 
 # Levels that one task reduces at once.
@@ -52,9 +52,9 @@ def with_places(leaves: DataFrame) -> DataFrame:
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
     bitmaps = leaves.groupBy("tree", word.alias("word")).agg(bits).withColumn("n", F.bit_count("bits").cast("long"))
     directory = materialize(with_running_sum(bitmaps, ["tree", "word"], "n", "before"), "bitmap-directory")
-    trees = directory.groupBy("tree").agg(F.min("before").alias("start"), F.sum("n").alias("size"))
+    trees = materialize(directory.groupBy("tree").agg(F.min("before").alias("start"), F.sum("n").alias("size")), "trees")
     below = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
-    ranked = leaves.withColumn("word", word).join(directory, ["tree", "word"]).join(trees, "tree")
+    ranked = leaves.withColumn("word", word).join(directory, ["tree", "word"]).join(small_side(trees, trees.count()), "tree")
     place = F.col("before") - F.col("start") + F.bit_count(F.col("bits").bitwiseAND(below))
     return ranked.select("tree", "id", "digest", place.alias("place"), "size")
 
@@ -136,9 +136,10 @@ def build_manifest(docs: DataFrame, columns: Sequence[str], id_col: str = "doc_i
     lower = materialize(build_trees(with_places(leaves)).withColumnRenamed("root", "subroot"), "proofs")
     groups = lower.groupBy("tree").agg(F.min("subroot").alias("digest"))
     groups = materialize(groups.withColumn("id", F.row_number().over(Window.orderBy("tree")).cast("long") - 1), "groups")
-    top = build_trees(groups.select(F.lit("").alias("tree"), "id", "digest", F.col("id").alias("place"), F.lit(groups.count()).cast("long").alias("size")))
+    size = groups.count()
+    top = build_trees(groups.select(F.lit("").alias("tree"), "id", "digest", F.col("id").alias("place"), F.lit(size).cast("long").alias("size")))
     top = groups.select("tree", "id").join(top.select("id", "root", F.col("proof").alias("rest")), "id").drop("id")
-    return leaves.withColumnRenamed("digest", "leaf").join(lower, ["tree", "id"]).join(top, "tree").select(
+    return leaves.withColumnRenamed("digest", "leaf").join(lower, ["tree", "id"]).join(small_side(top, size), "tree").select(
         "tree", "id", "leaf", "subroot", "root", F.concat("proof", "rest").alias("proof"))
 
 
