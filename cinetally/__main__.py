@@ -14,6 +14,7 @@ import inspect
 
 from cinetally.config import build_session
 from cinetally.plans import (
+    article_search,
     articles,
     backfill,
     estimates,
@@ -32,7 +33,7 @@ from cinetally.streaming import articles as article_streams
 from cinetally.streaming import pages as page_streams
 from cinetally.streaming import ratings as rating_streams
 
-MODULES = [loads, rating_reports, articles, schedule, splits, exports, feed_quality, estimates, models, sentiment,
+MODULES = [loads, rating_reports, articles, article_search, schedule, splits, exports, feed_quality, estimates, models, sentiment,
            near_duplicates, backfill, live_ingest, rating_streams, page_streams, article_streams]
 
 
