@@ -12,7 +12,9 @@ percentage. The work is dealt in four steps:
    an overlap of T means to occur in T lists; the T - 1 longest lists are set apart,
    the short ones are merged to find candidates, and only those are probed in the
    long lists by binary search. The overlap found is exact, so each link is.
-4. Links form components. Texts that are already connected are not compared again.
+4. Links form components. Each pair of texts is decided once, in the first group that
+   both are in, so every link is found and counted. Tasks return the counts and just
+   enough links to connect their texts: the output never holds all pairs of a group.
 
 A group too large for one task is split into blocks, and each pair of blocks is a
 task of its own.
@@ -35,8 +37,9 @@ from cinetally.operators.lineage import materialize
 
 BANDS = 64
 ROWS = 6
-# Texts of a group that one task compares with each other.
+# Texts of a group that one task compares with each other, and the n-grams they may hold on average.
 BLOCK = 4000
+BLOCK_NGRAMS = 2_000_000
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -106,73 +109,105 @@ class _Groups:
         self.of[self.of == max(a, b)] = min(a, b)
 
 
-def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all texts whose overlap reaches ``percent``, by T-occurrence search.
+def _lists(keys: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inverted lists of keys 0..n-1: owners by key, ascending, with each list's start and end."""
+    ends = np.cumsum(np.bincount(keys, minlength=n))
+    return owner[np.argsort(keys, kind="stable")], np.concatenate([[0], ends[:-1]]).astype(int), ends
 
-    Enough links are returned to connect every component, not all of them. With
-    ``side``, only texts of different sides are compared.
+
+def linked(sets: list[np.ndarray], percent: int, copies: np.ndarray, met_before: list[np.ndarray],
+           side: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """``(links, partners)`` of texts whose overlap reaches ``percent``, by T-occurrence search.
+
+    Every pair is decided, but only as many links are listed as connect all linked texts;
+    ``partners`` holds how many texts each one is linked with, weighted by their ``copies``.
+    Texts that share a number in ``met_before`` are left to another group, and with ``side``
+    only texts of different sides are compared.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
+    n, sizes, copies = len(order), np.array([len(sets[i]) for i in order]), copies[order]
     tokens, token_of = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    owner = np.repeat(np.arange(len(order)), sizes)
-    by_token = np.argsort(token_of, kind="stable")
-    lists = owner[by_token]  # of each token, the texts that hold it, ascending
-    ends = np.cumsum(np.bincount(token_of, minlength=len(tokens)))
-    starts = np.concatenate([[0], ends[:-1]])
+    lists, starts, ends = _lists(token_of, np.repeat(np.arange(n), sizes), len(tokens))
     first = np.concatenate([[0], np.cumsum(sizes)])
-    groups, found = _Groups(len(order)), []
-    for x in range(1, len(order)):
+    # Lists with an eighth of all texts or more are probed as bit maps, which take no more room than the lists.
+    frequent = np.flatnonzero(8 * (ends - starts) >= n)
+    row_of = np.full(len(tokens), -1)
+    row_of[frequent] = np.arange(len(frequent))
+    holds = np.zeros((len(frequent), n), np.uint8)
+    for row, t in enumerate(frequent):
+        holds[row, lists[starts[t] : ends[t]]] = 1
+    earlier = [met_before[i] for i in order]
+    numbers, number_of = np.unique(np.concatenate(earlier), return_inverse=True)
+    met, met_starts, met_ends = _lists(number_of, np.repeat(np.arange(n), [len(e) for e in earlier]), len(numbers))
+    at = np.concatenate([[0], np.cumsum([len(e) for e in earlier])])
+
+    groups, found, partners = _Groups(n), [], np.zeros(n, np.int64)
+    for x in range(1, n):
+        fit = 100 * sizes[:x] >= percent * sizes[x]
+        if side is not None:
+            fit &= side[order[:x]] != side[order[x]]
+        apart = np.zeros(n, bool)
+        for g in number_of[at[x] : at[x + 1]]:
+            apart[met[met_starts[g] : met_ends[g]]] = True
+        fit &= ~apart[:x]
+        if not fit.any():
+            continue
         own = token_of[first[x] : first[x + 1]]
         least = -(-percent * sizes[x] // 100)  # T: no partner of this size or below can do with less
         own = own[np.argsort(ends[own] - starts[own], kind="stable")]
         short, long = own[: len(own) - least + 1], own[len(own) - least + 1 :]
-        short = short[ends[short] - starts[short] > 1]
-        if not len(short):
-            continue
-        merged = np.unique(np.concatenate([lists[starts[t] : ends[t]] for t in short]), return_counts=True)
-        near = merged[0] < x
-        candidates, counts = merged[0][near], merged[1][near]
-        fit = 100 * sizes[candidates] >= percent * sizes[x]
-        if side is not None:
-            fit &= side[order[candidates]] != side[order[x]]
-        candidates, counts = candidates[fit], counts[fit]
-        best = np.argsort(-counts, kind="stable")
-        for y, count in zip(candidates[best], counts[best]):
-            if groups.of[y] == groups.of[x]:
-                continue
-            theirs = token_of[first[y] : first[y + 1]]  # ascending, as hashes are
-            at = np.searchsorted(theirs, long)
-            both = count + np.count_nonzero(theirs[np.minimum(at, len(theirs) - 1)] == long)
-            if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+        merged = np.bincount(np.concatenate([lists[starts[t] : ends[t]] for t in short]), minlength=n)[:x]
+        near = np.flatnonzero(fit & (merged > 0))
+        mapped = row_of[long] >= 0
+        both = merged[near] + holds[np.ix_(row_of[long[mapped]], near)].sum(0, dtype=np.int64)
+        long = long[~mapped]
+        able = (100 + percent) * (both + len(long)) >= percent * (sizes[x] + sizes[near])
+        near, both = near[able], both[able]
+        if len(long):
+            for k, y in enumerate(near):
+                theirs = token_of[first[y] : first[y + 1]]  # ascending, as hashes are
+                place = np.minimum(np.searchsorted(theirs, long), len(theirs) - 1)
+                both[k] += np.count_nonzero(theirs[place] == long)
+        near = near[(100 + percent) * both >= percent * (sizes[x] + sizes[near])]
+        partners[x] += copies[near].sum()
+        partners[near] += copies[x]
+        for y in near[np.unique(groups.of[near], return_index=True)[1]]:
+            if groups.of[y] != groups.of[x]:
                 groups.join(x, y)
                 found.append((int(order[x]), int(order[y])))
-    return found
+    out = np.zeros(n, np.int64)
+    out[order] = partners
+    return found, out
 
 
 def _search(percent: int):
-    """Compare the texts of each group; rows arrive sorted by group."""
+    """Compare the texts of each group; rows arrive sorted by group.
+
+    A row with ``b`` is a link, one without it tells how many links ``a`` has in the group.
+    """
 
-    def links_of(group: list[tuple]) -> pa.RecordBatch:
-        ids = [g[0] for g in group]
-        side = np.array([g[2] for g in group])
-        found = linked([np.frombuffer(g[1], np.uint64) for g in group], percent,
-                       side if side.min() != side.max() else None)
-        return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()),
-                                           pa.array([ids[j] for _, j in found], pa.int64())], names=["a", "b"])
+    def links_of(group: list[tuple], two_blocks: bool) -> pa.RecordBatch:
+        ids, members, copies, before, block = zip(*group)
+        found, partners = linked([np.frombuffer(m, np.uint64) for m in members], percent, np.array(copies),
+                                 [np.array(b, np.int64) for b in before], np.array(block) if two_blocks else None)
+        some = np.flatnonzero(partners)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids[i] for i, _ in found] + [ids[i] for i in some], pa.int64()),
+             pa.array([ids[j] for _, j in found] + [None] * len(some), pa.int64()),
+             pa.array([0] * len(found) + partners[some].tolist(), pa.int64())], names=["a", "b", "links"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, group = None, []
         for batch in batches:
-            for g, i, j, block, id_, members in zip(*(batch.column(c).to_pylist() for c in
-                                                      ("group", "low", "high", "block", "id", "members"))):
+            for g, i, j, *row in zip(*(batch.column(c).to_pylist() for c in (
+                    "group", "low", "high", "id", "members", "copies", "before", "block"))):
                 if (g, i, j) != key:
                     if len(group) > 1:
-                        yield links_of(group)
+                        yield links_of(group, key[1] != key[2])
                     key, group = (g, i, j), []
-                group.append((id_, members, block))
+                group.append(row)
         if len(group) > 1:
-            yield links_of(group)
+            yield links_of(group, key[1] != key[2])
 
     return run
 
@@ -189,41 +224,51 @@ def _members(length: int):
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5,
                      percent: int = 80) -> DataFrame:
-    """``<id_col>, n_shingles, component_id`` for every row of ``docs``.
+    """``<id_col>, n_shingles, component_id, n_links`` for every row of ``docs``.
 
     Texts are linked when ``100 * intersection >= percent * union`` of their word
-    n-gram sets; ``component_id`` is the smallest id reachable by links. NULL, empty
-    and word-free texts have no n-grams and are linked with nothing. A repeated id keeps
-    one row per input row and counts as one node. A row whose id is NULL is compared with
+    n-gram sets; ``component_id`` is the smallest id reachable by links and ``n_links`` the
+    number of other rows that the row is linked with, copies included. NULL, empty and
+    word-free texts have no n-grams and are linked with nothing. A repeated id keeps one row
+    per input row and counts as one node, to which the links of all its texts belong. A row whose id is NULL is compared with
     nothing and has a NULL component. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(texts.mapInArrow(_signatures(length), "id long, n_shingles long, digest binary, bands binary"),
                          "signatures")
     known = signed.filter("id IS NOT NULL AND digest IS NOT NULL")
-    same = materialize(known.groupBy("digest").agg(F.min("id").alias("first")), "sets")
+    same = materialize(known.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
+                                                   F.max("n_shingles").alias("size")), "sets")
     alone = known.join(same.select(F.col("first").alias("id"), "digest"), ["id", "digest"])
     bands = alone.select("id", "bands").mapInArrow(_unpack_bands, "band long, id long")
     heads = bands.groupBy("band").agg(F.min("id").alias("group"), F.count("*").alias("n")).filter("n > 1")
-    met = bands.join(heads.select("band", "group"), "band").select("group", "id").distinct()
-    met = materialize(met, "groups")
+    met = bands.join(heads.select("band", "group"), "band").groupBy("id").agg(F.collect_set("group").alias("groups"))
+    nodes = same.groupBy(F.col("first").alias("id")).agg(F.sum("copies").alias("copies"), F.sum("size").alias("size"))
+    met = materialize(met.join(nodes, "id"), "groups")
+    dealt = met.withColumn("group", F.explode("groups"))
     # Only the few groups of several blocks are written, so that their texts can be dealt without gathering them.
-    blocks = met.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")).filter("blocks > 1")
-    dealt = met.join(materialize(blocks, "large-groups"), "group", "left").fillna(1, ["blocks"])
+    needed = F.greatest(F.ceil(F.count("*") / F.lit(BLOCK)), F.ceil(F.sum("size") / F.lit(BLOCK_NGRAMS))).cast("int")
+    blocks = dealt.groupBy("group").agg(needed.alias("blocks")).filter("blocks > 1")
+    dealt = dealt.join(materialize(blocks, "large-groups"), "group", "left").fillna(1, ["blocks"])
     dealt = dealt.withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "group", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    wanted = met.select("id").distinct()
+        "group", "id", "copies", F.expr("filter(groups, g -> g < group)").alias("before"), "block",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    wanted = met.select("id")
     members = maybe_among(texts, "id", wanted).filter("maybe").join(wanted, "id", "left_semi").select("id", "text").mapInArrow(
         _members(length), "id long, members binary")
     rows = dealt.join(members, "id").repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
-    links = rows.select("group", "low", "high", "block", "id", "members").mapInArrow(_search(percent), "a long, b long")
-    groups = connected_components(links, "a", "b")
-    of_set = same.join(groups, same["first"] == groups["node"], "left").select(
-        "digest", F.coalesce("component", "first").alias("component"))
+    found = materialize(rows.select("group", "low", "high", "id", "members", "copies", "before", "block").mapInArrow(
+        _search(percent), "a long, b long, links long"), "found")
+    groups = connected_components(found, "a", "b")
+    partners = found.filter("b IS NULL").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    of_set = same.join(groups, same["first"] == groups["node"], "left").join(partners, "first", "left").select(
+        "digest", F.coalesce("component", "first").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     out = signed.select("id", "n_shingles", "digest").join(of_set, "digest", "left")
-    return out.select(F.col("id").alias(id_col), "n_shingles",
-                      F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    known_id = F.col("id").isNotNull()
+    return out.select(F.col("id").alias(id_col), "n_shingles", F.when(known_id, F.coalesce("component", "id")).alias("component_id"),
+                      F.coalesce(F.when(known_id, F.col("n_links")), F.lit(0)).alias("n_links"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,13 @@ def shingles(text: str | None, n: int) -> set[tuple]:
 
 
 def components(docs: dict, n: int, percent: int) -> dict:
-    """doc_id -> (number of shingles, smallest linked id), comparing all texts that share a shingle."""
+    """doc_id -> (number of shingles, smallest linked id, links), comparing all texts that share a shingle."""
     sets = {d: shingles(t, n) for d, t in docs.items()}
     lists = defaultdict(list)
     for d, s in sets.items():
         for g in s:
             lists[g].append(d)
-    parent = {d: d for d in docs}
+    parent, links = {d: d for d in docs}, Counter()
 
     def find(x):
         while parent[x] != x:
@@ -43,7 +43,8 @@ def components(docs: dict, n: int, percent: int) -> dict:
             if 100 * c >= percent * (len(s) + len(sets[e]) - c):
                 a, b = find(d), find(e)
                 parent[max(a, b)] = min(a, b)
-    return {d: (len(sets[d]), find(d)) for d in docs}
+                links.update((d, e))
+    return {d: (len(sets[d]), find(d), links[d]) for d in docs}
 
 
 def without_repeats(docs: dict, n: int) -> dict:

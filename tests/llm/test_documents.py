@@ -17,6 +17,7 @@ from cinetally.llm.decontamination import common_subsequence, contaminated
 from cinetally.llm.license_scan import scan_licenses
 from cinetally.llm.line_dedup import dedup_lines
 from cinetally.llm.lm_scoring import score_texts
+from cinetally.llm import ngram_join
 from cinetally.llm.ngram_join import ngram_components
 from cinetally.llm.quality_classifier import classify_quality
 from cinetally.llm.quality_rules import judge_quality, text_properties
@@ -61,7 +62,7 @@ def rows(df, *columns):
 
 @pytest.mark.parametrize(("length", "percent"), [(4, 85), (5, 80)])
 def test_components(docs, texts, length, percent):
-    got = rows(ngram_components(docs, length=length, percent=percent), "n_shingles", "component_id")
+    got = rows(ngram_components(docs, length=length, percent=percent), "n_shingles", "component_id", "n_links")
     assert got == brute.components(texts, length, percent)
 
 
@@ -192,3 +193,17 @@ def test_empty_tables(spark, docs):
     assert contaminated(docs, items).count() == 0
     assert {r.kept for r in classify_quality(docs, labels, ["source", "lang"]).collect()} == {True}
     assert {r.score for r in score_texts(docs, none).collect()} <= {None, 0.0}
+
+
+def test_split_groups_of_near_copies_keep_every_link(spark, monkeypatch):
+    """Made-up near copies whose groups need several blocks, by number of texts and by length."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    near = {i: " ".join(w if rng.random() > 0.02 else f"x{rng.random()}" for w in base) for i in range(90)}
+    docs = spark.createDataFrame([*near.items()], "doc_id BIGINT, text STRING")
+    want = brute.components(near, 4, 85)
+    assert max(links for _, _, links in want.values()) > 20
+    for limit, value in (("BLOCK", 20), ("BLOCK_NGRAMS", 1500)):
+        with monkeypatch.context() as m:
+            m.setattr(ngram_join, limit, value)
+            assert rows(ngram_components(docs, length=4, percent=85), "n_shingles", "component_id", "n_links") == want
