@@ -80,3 +80,14 @@ def with_running_sum(df: DataFrame, order_by: Order, value_col: str, out_col: st
     before = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0)) + F.coalesce("_earlier", F.lit(0))).select(
         *df.columns, out_col)
+
+
+def with_running_sums(df: DataFrame, order_by: Order, value_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """``df`` with each of ``value_cols`` replaced by its sum over all rows earlier in ``order_by`` order (0 for the first)."""
+    rows = _in_ranges(df, order_by, buckets)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = rows.groupBy("_range").agg(*[F.sum(v).alias(f"_of_{v}") for v in value_cols])
+    totals = per_range.select("_range", *[F.coalesce(F.sum(f"_of_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols])
+    sums = {v: F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.col(f"_before_{v}") for v in value_cols}
+    return rows.join(F.broadcast(totals), "_range").select(*[sums[c].alias(c) if c in sums else F.col(c) for c in df.columns])

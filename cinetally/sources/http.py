@@ -11,6 +11,7 @@ Spark may run a task again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -65,3 +66,30 @@ def fetch_column(df: DataFrame, url_col: str, fetch: Fetch = urllib_fetch, parti
 def http_client(fetch: Fetch = urllib_fetch, partitions: int | None = None) -> Client:
     """A client that calls ``fetch`` for each URL, in at most ``partitions`` tasks at once."""
     return lambda requests, url_col: fetch_column(requests, url_col, fetch, partitions)
+
+
+def paced_client(fetch: Fetch = urllib_fetch) -> Client:
+    """A client for planned requests (``host``, ``started_s``, ``wait_s``) that keeps each host's pauses.
+
+    All requests to one host run in one task, in order, each at least ``wait_s`` seconds after the
+    previous one started. A task that Spark runs again asks again.
+    """
+
+    def answer(requests: DataFrame, url_col: str) -> DataFrame:
+        schema = T.StructType(list(requests.schema.fields) + list(_FETCHED.fields))
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            begun, last = time.monotonic(), {}
+            for pdf in batches:
+                for at in range(len(pdf)):
+                    row = pdf.iloc[at : at + 1].copy()
+                    host = row["host"].iat[0]
+                    time.sleep(max(0.0, last.get(host, begun) + float(row["wait_s"].iat[0]) - time.monotonic()))
+                    last[host] = time.monotonic()
+                    started = pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None)
+                    status, body = fetch(row[url_col].iat[0])
+                    yield row.assign(fetch_status=pd.array([status], dtype="Int32"), fetch_body=[body], fetched_at=started)
+
+        return requests.repartition("host").sortWithinPartitions("started_s").mapInPandas(run, schema)
+
+    return answer
