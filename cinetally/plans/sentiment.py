@@ -2,30 +2,29 @@
 
 Judgments are averaged per article URL into a label; the article text comes from
 the page extraction. A URL's split is fixed by its MD5, so it never changes
-between runs. The model is Spark ML's tokenizer and
-a multinomial naive Bayes classifier over the counts of words that occur in
-at least five training articles (most words of a page carry no polarity, and
-dropping rare ones removes most of the noise). It was chosen over TF-IDF with
-logistic regression by validation inside the training URLs.
+between runs. The model is a multinomial naive Bayes classifier over the counts of
+words that occur in at least five training articles (most words of a page carry no
+polarity, and dropping rare ones removes most of the noise). It was chosen over TF-IDF
+with logistic regression by validation inside the training URLs. Its vocabulary is a table
+of word weights, counted by grouping and joined to the words of the articles to score.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+import math
+from typing import NamedTuple
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.lineage import materialize
+from cinetally.functions.text import words
+from cinetally.operators.lineage import materialize, small_side, with_row_key
 from cinetally.plans.articles import ARTICLE_COLUMNS, ingest_rows, page_texts
 from cinetally.sources.tables import read_table
 
 # Words in fewer training articles carry no weight.
 MIN_DOC_FREQ = 5
-WORD_BREAK = r"[^\p{L}\p{N}]+"
 TEST_PREFIXES = ("0", "1", "2", "3")
 
 
@@ -49,30 +48,42 @@ def labelled_articles(judgments: DataFrame, pages: DataFrame) -> DataFrame:
     return url_labels(judgments).join(texts, "url").withColumn("split", split)
 
 
-def polarity_pipeline(min_articles: int = MIN_DOC_FREQ) -> Pipeline:
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="article", outputCol="_words", pattern=WORD_BREAK, toLowercase=True),
-        CountVectorizer(inputCol="_words", outputCol="features", minDF=min_articles, vocabSize=2**31 - 1),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
-    ])
+class Polarity(NamedTuple):
+    """Log odds that an article is positive: ``prior`` plus the ``weight`` of each of its words in ``weights``."""
+
+    prior: float
+    weights: DataFrame
+    n_words: int
+
 
+def fit_polarity(train: DataFrame, min_articles: int = MIN_DOC_FREQ) -> Polarity:
+    """The model of ``train`` (``article, label``), each label and word counted once more than it occurs.
 
-def fit_polarity(train: DataFrame, min_articles: int = MIN_DOC_FREQ) -> PipelineModel | None:
-    """The model, or None if there is one label only or no word occurs in ``min_articles`` articles."""
-    words = train.select(F.explode(F.array_distinct(F.split(F.lower("article"), WORD_BREAK))).alias("w")).filter("w != ''")
-    if words.groupBy("w").count().filter(F.col("count") >= min_articles).isEmpty():
-        return None
-    return polarity_pipeline(min_articles).fit(train) if train.select("label").distinct().count() == 2 else None
+    Without a word in ``min_articles`` articles the labels' shares alone decide, and without articles all scores are 0.5.
+    """
+    own = words(F.col("article"))
+    found = F.concat(F.transform(own, lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("held"))),
+                     F.transform(F.array_distinct(own), lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("held"))))
+    positive = F.col("label") == 1
+    counts = train.select("label", F.explode(found).alias("w")).select("label", "w.*").groupBy("word").agg(
+        F.sum(F.when(positive, F.col("n")).otherwise(0)).alias("good"), F.sum(F.when(positive, 0).otherwise(F.col("n"))).alias("bad"),
+        F.sum("held").alias("held")).filter(F.col("held") >= min_articles)
+    counts = materialize(counts, "word-counts")
+    size = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"),
+                      F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
+    articles = train.agg(F.count_if(positive).alias("good"), F.count_if(~positive).alias("bad")).first()
+    weight = F.log((F.col("good") + 1) / (size.good + size.words)) - F.log((F.col("bad") + 1) / (size.bad + size.words)) if size.words else F.lit(0.0)
+    return Polarity(math.log((articles.good + 1) / (articles.bad + 1)), counts.select("word", weight.alias("weight")), size.words)
 
 
-def with_polarity(model: PipelineModel | None, rows: DataFrame, out: str = "score") -> DataFrame:
-    """``rows`` (with ``article``) plus the model's probability of a positive article; NULL without text or model."""
-    if model is None:
-        return rows.withColumn(out, F.lit(None).cast("double"))
-    # The tokenizer fails on NULL, and a filter before it may be moved behind it.
-    filled = rows.withColumn("_text", F.col("article")).withColumn("article", F.coalesce("article", F.lit("")))
-    scored = model.transform(filled).withColumn(out, F.when(F.col("_text").isNotNull(), vector_to_array("probability")[1]))
-    return scored.withColumn("article", F.col("_text")).select(*rows.columns, out)
+def with_polarity(model: Polarity, rows: DataFrame, out: str = "score") -> DataFrame:
+    """``rows`` (with ``article``) plus the model's probability of a positive article; NULL without text."""
+    keyed = with_row_key(rows, "_row", "to-score")
+    used = keyed.select("_row", F.explode(words(F.col("article"))).alias("word"))
+    sums = used.join(small_side(model.weights, model.n_words), "word").groupBy("_row").agg(F.sum("weight").alias("_sum"))
+    odds = F.coalesce("_sum", F.lit(0.0)) + model.prior
+    return keyed.join(sums, "_row", "left").select(
+        *rows.columns, F.when(F.col("article").isNotNull(), 1 / (1 + F.exp(-odds))).alias(out))
 
 
 def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +97,9 @@ def sentiment_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
     ).first()
     auc = None
-    model = fit_polarity(train) if counts["test_rows"] else None
-    if model:
-        scored = with_polarity(model, test)
-        if scored.select("label").distinct().count() == 2:
-            auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                                metricName="areaUnderROC").evaluate(scored)
+    if test.select("label").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(with_polarity(fit_polarity(train), test))
     data.unpersist()
     return spark.createDataFrame(
         [(int(counts["train_rows"]), int(counts["test_rows"]), auc)],
