@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.operators import tastes
-from cinetally.operators.bias import fit_biases
+from cinetally.operators import bias, tastes
+from cinetally.operators.bias import fit_biases, left_out_errors
 from cinetally.operators.tastes import best_films
 from cinetally.plans import models, sentiment
 from cinetally.plans.loads import current_ratings_from
@@ -153,3 +153,27 @@ def test_sentiment_auc_at_larger_scale(spark, data_root):
 
     row = sentiment.sentiment_model_eval(spark, os.path.join(data_root, "sf0.1")).first()
     assert row.test_rows >= 50 and row.auc >= 0.8
+
+
+def test_models_learn_nothing_from_the_ratings_they_leave_out(spark):
+    """Each of three models equals one that is fitted alone on its own training rows."""
+    rng = random.Random(11)
+    rows = [(u, i, float(rng.randint(1, 5)), rng.choice([0, 1, 2, 4, 5])) for u in range(40) for i in rng.sample(range(25), 9)]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating FLOAT, left_out BIGINT")
+    found = {r.model: r for r in left_out_errors(ratings, 3).collect()}
+    for j in range(3):
+        test = [r for r in rows if r[3] >> j & 1]
+        alone = fit_biases(ratings.filter(F.col("left_out").bitwiseAND(1 << j) == 0), item_damping=None, user_damping=None)
+        mu = alone.means.first().mu
+        films, users = ({r[0]: r[-1] for r in side.collect()} for side in (alone.items, alone.users))
+        guesses = [min(5.0, max(1.0, mu + films.get(i, 0.0) + users.get(u, 0.0))) for u, i, *_ in test]
+        rmse = (sum((g - r[2]) ** 2 for g, r in zip(guesses, test)) / len(test)) ** 0.5
+        assert (found[j].test_rows, found[j].rmse) == (len(test), pytest.approx(rmse))
+
+
+def test_sweeps_shuffle_no_ratings(spark):
+    """The ratings stay where they were dealt: a pass over them moves film biases only."""
+    sweeps = bias._Sweeps(current(spark, [(u, i, 3) for u in range(9) for i in range(5)]), 1, 25.0, 10.0)
+    plan = sweeps.with_members(sweeps.first_biases())._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan.split("InMemoryRelation")[0].replace("BroadcastExchange", "")
+    sweeps.rated.unpersist()
