@@ -128,3 +128,9 @@ def test_placeholder_score(spark):
     df = spark.createDataFrame([("Title", "Body"), ("T", None)], "title STRING, article STRING")
     got = [r[0] for r in df.select(placeholder_score("title", "article")).collect()]
     assert got[0] == int(hashlib.md5(b"Title Body").hexdigest()[:8], 16) / 2**32 and got[1] is None
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    """Arrow batches hold ten thousand rows by default, which is too much for long pages."""
+    plan = page_texts(spark.createDataFrame([], WEB_PAGES))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
