@@ -15,7 +15,7 @@ from cinetally.operators.tastes import best_films
 from cinetally.plans import models, sentiment
 from cinetally.plans.loads import current_ratings_from
 from cinetally.plans.models import recommend
-from cinetally.plans.splits import holdout_assign, kfold_assign
+from cinetally.plans.splits import holdout_assign, kfold_assign, kfold_split_write
 from cinetally.sources.tables import FILMS, GENRES
 
 
@@ -177,3 +177,11 @@ def test_sweeps_shuffle_no_ratings(spark):
     plan = sweeps.with_members(sweeps.first_biases())._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Exchange" not in plan.split("InMemoryRelation")[0].replace("BroadcastExchange", "")
     sweeps.rated.unpersist()
+
+
+def test_split_rows_are_shuffled_once_and_not_per_fold(spark, sf0001, out_dir, monkeypatch):
+    dealt, frame = [], type(spark.range(1))
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *args: dealt.append(self.count()) or deal(self, *args))
+    written = kfold_split_write(spark, sf0001, out_dir)
+    assert [5 * n for n in dealt] == [written.count()]
