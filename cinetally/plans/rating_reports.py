@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinetally.config import table_path
 from cinetally.functions.genres import genre_list
 from cinetally.operators.ranking import top_k, top_n_per_group, top_with_ties
-from cinetally.operators.lineage import materialize
+from cinetally.operators.lineage import materialize, small_side
 from cinetally.plans.loads import clean_members, current_ratings_from
 from cinetally.sinks.tables import ResultTable, append_with_ids, upsert
 from cinetally.sources.tables import GENRES, read_table
@@ -449,49 +449,73 @@ def _all_anchor_candidates(current: DataFrame, item_n: DataFrame, min_co_occurre
     return cands.join(other_n, "item_id").filter(F.col("_n_item") >= F.col("_need")).select("anchor_id", "item_id")
 
 
+# Pairs of films that one task sums; nearly all may differ.
+PAIRS_PER_TASK = 4_000_000
+
+
+def _co_rated_by_most(rated: DataFrame, most: int, parts: int) -> DataFrame:
+    """``anchor_id, item_id, n_anchor, co_raters, abs_diff`` of each two films, from members with at most ``most`` ratings.
+
+    The film with fewer ratings ``n`` is the anchor. Each rating goes to its film's task together with the member's ratings of
+    more popular films, as arrays, and pairs are made and summed there. So no pair is shuffled, and as a popular film has
+    few above it, no task gets most of the pairs.
+    """
+    films = F.sort_array(F.collect_list(F.struct("n", "item_id", "rating"))).alias("films")
+    lists = rated.groupBy("user_id").agg(films).filter(F.size("films") <= most)
+    each = lists.select("films", F.col("films.item_id").alias("ids"), F.col("films.rating").alias("stars")).select(
+        F.posexplode("films").alias("pos", "film"), "ids", "stars")
+    above = lambda name: F.slice(F.col(name), F.col("pos") + 2, F.size(name)).alias(name)
+    sent = each.filter(F.col("pos") + 1 < F.size("ids")).select(
+        F.col("film.item_id").alias("anchor_id"), F.col("film.n").alias("n_anchor"), F.col("film.rating").alias("anchor_rating"),
+        above("ids"), above("stars")).repartition(parts, "anchor_id")
+    pairs = sent.select("anchor_id", "n_anchor", "anchor_rating", F.inline(F.arrays_zip("ids", "stars")).alias("item_id", "rating"))
+    return pairs.groupBy("anchor_id", "item_id").agg(F.max("n_anchor").alias("n_anchor"), *_co_rating_sums())
+
+
+def _co_rating_sums() -> list[Column]:
+    off = F.abs(F.col("anchor_rating").cast("double") - F.col("rating").cast("double"))
+    return [F.count("*").alias("co_raters"), F.sum(off).alias("abs_diff")]
+
+
 def all_anchor_similar_items(current: DataFrame, min_similarity: float = 0.95, min_co_occurrence: float = 0.5,
                              k: int = 10, rating_range: float = 4.0) -> DataFrame:
     """The similar-items report with every film as anchor, exact.
 
-    Candidate pairs come from the prefix filter above. Their co-rating counts
-    and rating differences are then summed in two parts. Members with fewer than
-    H current ratings contribute the pairs of their own films (at most H - 1 per
-    rating, so this part is linear in the ratings), pre-aggregated per pair
-    before the shuffle. Members with H or more ratings (at most N / H of them)
-    are looked up per candidate pair instead of being paired with themselves.
-    H is the square root of the candidate count, which balances the two parts.
+    Members with at most H current ratings contribute the pairs of their own films, H being the
+    square root of the number N of ratings. The fewer than N / H members with more are not paired with
+    themselves: only if there are any, the prefix filter above finds the pairs of films that can reach
+    ``min_co_occurrence``, and these members are looked up for each.
     """
-    item_n = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_anchor"))
-    cands = materialize(_all_anchor_candidates(current, item_n, min_co_occurrence), "similar-candidates")
-    heavy_min = max(2, math.isqrt(cands.count()) + 1)
-    activity = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    rated = current.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).join(
-        activity, "user_id")
-    heavy = F.col("_deg") >= heavy_min
-
-    def as_anchor(df: DataFrame) -> DataFrame:
-        return df.select("user_id", F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor_rating"))
-
-    def sums(df: DataFrame) -> DataFrame:
-        return df.groupBy("anchor_id", "item_id").agg(
-            F.count(F.lit(1)).alias("co_raters"),
-            F.sum(F.abs(F.col("anchor_rating") - F.col("rating"))).alias("abs_diff"),
-        )
-
-    light = rated.filter(~heavy)
-    light_sums = sums(as_anchor(light).join(light.select("user_id", "item_id", "rating"), "user_id").filter(
-        F.col("item_id") != F.col("anchor_id"))).join(cands, ["anchor_id", "item_id"], "left_semi")
-    many = rated.filter(heavy)
-    heavy_sums = sums(cands.join(as_anchor(many), "anchor_id").join(
-        many.select("user_id", "item_id", "rating"), ["user_id", "item_id"]))
-    stats = light_sums.unionByName(heavy_sums).groupBy("anchor_id", "item_id").agg(
-        F.sum("co_raters").alias("co_raters"), F.sum("abs_diff").alias("abs_diff"))
-    scored = stats.join(item_n.withColumnRenamed("item_id", "anchor_id"), "anchor_id").select(
-        F.col("anchor_id").cast("long").alias("anchor_id"),
-        F.col("item_id").cast("long").alias("item_id"),
-        (F.lit(1.0) - (F.col("abs_diff") / F.col("co_raters")) / F.lit(float(rating_range))).alias("similarity"),
-        (F.col("co_raters") / F.col("n_anchor")).alias("co_occurrence"),
-    ).filter((F.col("similarity") >= min_similarity) & (F.col("co_occurrence") >= min_co_occurrence))
+    current = materialize(current.select("user_id", "item_id", "rating"), "similar-ratings")
+    item_n = materialize(current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_anchor")), "similar-films")
+    most = math.isqrt(current.count()) + 1
+    rated = current.join(small_side(item_n.withColumnRenamed("n_anchor", "n"), item_n.count()), "item_id")
+    activity = current.groupBy("user_id").agg(F.count("*").alias("_deg"))
+    busy = F.col("_deg") > most
+    known = activity.agg(F.count_if(busy).alias("busy"), F.sum(F.when(~busy, F.col("_deg") * (F.col("_deg") - 1) / 2)).alias("pairs")).first()
+    parts = max(current.sparkSession.sparkContext.defaultParallelism, int((known.pairs or 0) // PAIRS_PER_TASK) + 1)
+    stats = _co_rated_by_most(rated, most, parts)
+    if known.busy:
+        many = rated.join(activity.filter(busy), "user_id")
+        found = materialize(_all_anchor_candidates(current, item_n, min_co_occurrence), "similar-candidates")
+        sizes = lambda name: item_n.select(F.col("item_id").alias(name), F.struct("n_anchor", "item_id").alias(f"_{name}"))
+        ends = found.join(sizes("anchor_id"), "anchor_id").join(sizes("item_id"), "item_id").select(
+            F.least("_anchor_id", "_item_id").alias("low"), F.greatest("_anchor_id", "_item_id").alias("high"))
+        cands = ends.select(F.col("low.item_id").alias("anchor_id"), F.col("high.item_id").alias("item_id"), F.col("low.n_anchor")).distinct()
+        anchors = many.select("user_id", F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor_rating"))
+        looked_up = cands.join(anchors, "anchor_id").join(many.select("user_id", "item_id", "rating"), ["user_id", "item_id"]).groupBy(
+            "anchor_id", "item_id").agg(F.max("n_anchor").alias("n_anchor"), *_co_rating_sums())
+        stats = stats.join(cands, ["anchor_id", "item_id"], "left_semi").unionByName(looked_up).groupBy("anchor_id", "item_id").agg(
+            F.max("n_anchor").alias("n_anchor"), F.sum("co_raters").alias("co_raters"), F.sum("abs_diff").alias("abs_diff"))
+    alike = F.lit(1.0) - (F.col("abs_diff") / F.col("co_raters")) / F.lit(float(rating_range))
+    share = F.col("co_raters") / F.col("n_anchor")
+    # The film with more ratings has the smaller share, so pairs that fail here fail both ways.
+    near = stats.withColumn("similarity", alike).filter((F.col("similarity") >= min_similarity) & (share >= min_co_occurrence))
+    ways = F.array(F.struct("anchor_id", "item_id"), F.struct(F.col("item_id").alias("anchor_id"), F.col("anchor_id").alias("item_id")))
+    both = near.select("similarity", "co_raters", F.inline(ways))
+    scored = both.join(item_n.withColumnRenamed("item_id", "anchor_id"), "anchor_id").select(
+        F.col("anchor_id").cast("long").alias("anchor_id"), F.col("item_id").cast("long").alias("item_id"),
+        "similarity", share.alias("co_occurrence")).filter(F.col("co_occurrence") >= min_co_occurrence)
     order = [F.col("similarity").desc(), F.col("co_occurrence").desc(), F.col("item_id").asc()]
     return top_n_per_group(scored, ["anchor_id"], order, k)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinetally.plans.loads import clean_members, current_ratings_from
-from cinetally.plans.rating_reports import occupation_mean_age, similar_items, top_genres, top_rated
+from cinetally.plans.rating_reports import all_anchor_similar_items, occupation_mean_age, similar_items, top_genres, top_rated
 from cinetally.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -47,3 +47,9 @@ def test_top_k_is_planned_without_a_full_sort(reports):
 def test_genre_rank_is_trimmed_before_the_shuffle(reports):
     text = plan_text(reports["top_genres"])
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_pairs_of_films_are_summed_where_they_are_made(spark, sf0001):
+    text = plan_text(all_anchor_similar_items(current_ratings_from(spark, sf0001)))
+    sums = text[text.index("sum(abs("):]
+    assert "Exchange" not in sums[:sums.index("Generate inline(")]
