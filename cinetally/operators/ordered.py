@@ -9,10 +9,14 @@ range, small enough to broadcast, carries the totals of all earlier ranges.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinetally.operators.lineage import materialize
 
@@ -82,12 +86,51 @@ def with_running_sum(df: DataFrame, order_by: Order, value_col: str, out_col: st
         *df.columns, out_col)
 
 
-def with_running_sums(df: DataFrame, order_by: Order, value_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
-    """``df`` with each of ``value_cols`` replaced by its sum over all rows earlier in ``order_by`` order (0 for the first)."""
-    rows = _in_ranges(df, order_by, buckets)
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = rows.groupBy("_range").agg(*[F.sum(v).alias(f"_of_{v}") for v in value_cols])
-    totals = per_range.select("_range", *[F.coalesce(F.sum(f"_of_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols])
-    sums = {v: F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.col(f"_before_{v}") for v in value_cols}
-    return rows.join(F.broadcast(totals), "_range").select(*[sums[c].alias(c) if c in sums else F.col(c) for c in df.columns])
+def _sums_in_order(keys: Sequence[str], at: str, sums: dict[str, str]):
+    """Adds to sorted rows the sums over the task's earlier rows with equal ``keys`` and a smaller ``at``, and the task's number."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        last = None  # keys and moment of the row before
+        total, before = dict.fromkeys(sums, 0), dict.fromkeys(sums, 0)  # its key's sums so far, and before its moment
+        for batch in batches:
+            n = len(batch)
+            if not n:
+                continue
+            columns = [batch.column(name).to_numpy(zero_copy_only=False) for name in [*keys, at]]
+            differs = np.zeros((len(columns), n), bool)
+            for k, column in enumerate(columns):
+                differs[k, 1:] = column[1:] != column[:-1]
+                differs[k, 0] = last is None or column[0] != last[k]
+            last = [column[-1] for column in columns]
+            new_key, new_moment = differs[:-1].any(axis=0), differs.any(axis=0)
+            key_start, moment_start = (np.maximum.accumulate(np.where(new, np.arange(n), 0)) for new in (new_key, new_moment))
+            old_key, old_moment = ~np.logical_or.accumulate(new_key), ~np.logical_or.accumulate(new_moment)
+            found = []
+            for name, value in sums.items():
+                upto = np.concatenate([[0], np.cumsum(batch.column(value).to_numpy(zero_copy_only=False))])
+                earlier = upto[moment_start] - upto[key_start] + np.where(old_key, total[name], 0)
+                earlier[old_moment] = before[name]
+                total[name] = upto[-1] - upto[key_start[-1]] + (total[name] if old_key[-1] else 0)
+                before[name] = earlier[-1]
+                found.append(pa.array(earlier))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found, pa.array(np.full(n, task))], names=[*batch.schema.names, *sums, "_range"])
+
+    return run
+
+
+def with_sums_before(df: DataFrame, keys: Sequence[str], at: str, sums: dict[str, str]) -> DataFrame:
+    """``df`` with each column of ``sums``: the named column's sum over the rows with equal ``keys`` and a smaller ``at``.
+
+    None of the columns read is NULL. The task that sorts a range also sums it, so each row is shuffled once,
+    and a key with very many rows is still spread over several tasks.
+    """
+    kinds = df.select(*[F.sum(v).alias(out) for out, v in sums.items()]).schema.fields
+    schema = T.StructType([*df.schema.fields, *kinds, T.StructField("_range", T.LongType())])
+    rows = materialize(df.orderBy(*keys, at).mapInArrow(_sums_in_order(keys, at, sums), schema), "ordered")
+    # A range lacks the earlier sums of the key it begins with only, so at most one row per range is left here.
+    per_range = rows.groupBy("_range", *keys).agg(*[F.sum(v).alias(f"_of_{out}") for out, v in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = per_range.select("_range", *keys, F.count("*").over(earlier).alias("_ranges"),
+                             *[F.sum(f"_of_{out}").over(earlier).alias(f"_before_{out}") for out in sums]).filter("_ranges > 0")
+    return rows.join(F.broadcast(begun), ["_range", *keys], "left").select(
+        *df.columns, *[(F.col(out) + F.coalesce(f"_before_{out}", F.lit(0))).alias(out) for out in sums])

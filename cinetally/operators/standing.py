@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.ordered import with_running_sums
+from cinetally.operators.ordered import with_sums_before
 
 
 def sums_before(asked: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:
@@ -21,12 +21,7 @@ def sums_before(asked: DataFrame, changes: DataFrame, keys: Sequence[str], at: s
     Both tables have the columns ``keys`` and ``at``, none of them NULL. Changes at the same
     moment are not seen, and without earlier changes a sum is 0.
     """
-    sums = [F.sum(v).alias(v) for v in values]
-    rows = changes.groupBy(*keys, at).agg(*sums)
-    if keys:  # Taking a key's total away after its last moment lets the next key start from 0.
-        totals = changes.groupBy(*keys).agg(*[(-F.sum(v)).alias(v) for v in values])
-        rows = rows.unionByName(totals, allowMissingColumns=True)
+    rows = changes.groupBy(*keys, at).agg(*[F.sum(v).alias(v) for v in values]).withColumn("_asked", F.lit(False))
     moments = asked.withColumns({v: F.lit(0) for v in values}).withColumn("_asked", F.lit(True))
-    rows = moments.unionByName(rows.withColumn("_asked", F.lit(False)), allowMissingColumns=True)
-    order = [*[F.col(k) for k in keys], F.col(at).asc_nulls_last(), F.col("_asked").desc()]
-    return with_running_sums(rows, order, values).filter("_asked").drop("_asked")
+    summed = with_sums_before(moments.unionByName(rows, allowMissingColumns=True), keys, at, {f"_earlier_{v}": v for v in values})
+    return summed.filter("_asked").select(*asked.columns, *[F.col(f"_earlier_{v}").alias(v) for v in values])

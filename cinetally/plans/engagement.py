@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import MICROS_PER_DAY, utc_date_of_seconds
-from cinetally.operators.lineage import materialize
+from cinetally.operators.ordered import with_sums_before
 from cinetally.operators.ranking import latest_per_key
 from cinetally.operators.standing import sums_before
 from cinetally.plans.articles import run_first_request
-from cinetally.plans.loads import current_ratings_from, current_ratings_of, valid_ratings
+from cinetally.plans.loads import current_ratings_from, valid_ratings
 from cinetally.sources.tables import read_table
 
 
@@ -37,26 +37,29 @@ def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- standing before each rating
 def score_changes(valid: DataFrame) -> DataFrame:
-    """``user_id, item_id, unix_time, n, stars``: what each rating changes in the number and sum of standing scores.
+    """``user_id, item_id, unix_time, rating, current, n, stars``: what each rating changes in the number and sum of standing scores.
 
     A member's first rating of a film adds a score, a later one replaces it. Of ratings in the
-    same second the last delivered counts.
+    same second the last delivered counts. The latest is the current one.
     """
-    scores = latest_per_key(valid, ["user_id", "item_id", "unix_time"], ["seq"])
-    before = F.lag("rating").over(Window.partitionBy("user_id", "item_id").orderBy("unix_time")).cast("double")
-    return scores.select("user_id", "item_id", "unix_time", F.when(before.isNull(), 1).otherwise(0).alias("n"),
+    scores = latest_per_key(valid.select("user_id", "item_id", "unix_time", "seq", "rating"), ["user_id", "item_id", "unix_time"], ["seq"])
+    own = Window.partitionBy("user_id", "item_id").orderBy("unix_time")
+    before = F.lag("rating").over(own).cast("double")
+    return scores.select("user_id", "item_id", "unix_time", "rating", F.lead("unix_time").over(own).isNull().alias("current"),
+                         F.when(before.isNull(), 1).otherwise(0).alias("n"),
                          (F.col("rating").cast("double") - F.coalesce(before, F.lit(0.0))).alias("stars"))
 
 
 def prior_standing(valid: DataFrame) -> DataFrame:
-    """Each current rating with the number and mean of its film's and its member's scores just before it."""
-    changes = materialize(score_changes(valid), "score-changes")
-    out = current_ratings_of(valid).select("user_id", "item_id", "rating", "unix_time")
-    for key, name in (("item_id", "film"), ("user_id", "member")):
-        out = sums_before(out, changes.select(key, "unix_time", "n", "stars"), [key], "unix_time", ["n", "stars"])
-        out = out.withColumns({f"{name}_ratings": F.col("n").cast("long"),
-                               f"{name}_avg": F.when(F.col("n") > 0, F.col("stars") / F.col("n"))}).drop("n", "stars")
-    return out.drop("unix_time")
+    """Each current rating with the number and mean of its film's and its member's scores just before it.
+
+    Every current rating is a change itself, so the changes are put in order once per film and once per member.
+    """
+    out = score_changes(valid)
+    for key, name in (("user_id", "member"), ("item_id", "film")):
+        out = with_sums_before(out, [key], "unix_time", {f"{name}_ratings": "n", f"{name}_stars": "stars"})
+    mean = lambda name: F.when(F.col(f"{name}_ratings") > 0, F.col(f"{name}_stars") / F.col(f"{name}_ratings")).alias(f"{name}_avg")
+    return out.filter("current").select("user_id", "item_id", "rating", "film_ratings", mean("film"), "member_ratings", mean("member"))
 
 
 def rating_prior_standing(spark: SparkSession, data_dir: str) -> DataFrame:

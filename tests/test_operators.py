@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.operators.ordered import with_ordinal, with_running_count, with_running_max_before
+from cinetally.operators.ordered import with_ordinal, with_running_count, with_running_max_before, with_sums_before
 from cinetally.operators.ranking import latest_per_key, top_n_per_group
 from cinetally.operators.similarity import near_duplicate_pairs
 from cinetally.operators.sketches import approx_quantiles
@@ -111,3 +111,17 @@ def test_near_duplicates_against_brute_force(spark):
             want[tuple(sorted((a, b)))] = j
     assert got.keys() == want.keys()
     assert all(abs(got[p] - want[p]) < 1e-9 for p in got)
+
+
+def test_sums_before_a_moment_cross_batches_and_ranges(spark):
+    rows = [(i % 7 if i % 3 else 0, i // 4, i % 5 - 1, i / 2) for i in range(3000)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    kept = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        made = spark.createDataFrame(rows, "k BIGINT, at BIGINT, n INT, x DOUBLE").repartition(4)
+        got = with_sums_before(made, ["k"], "at", {"ns": "n", "xs": "x"}).collect()
+    finally:
+        spark.conf.set(size, kept)
+    expected = [(k, at, n, x, *(sum(r[c] for r in rows if r[0] == k and r[1] < at) for c in (2, 3))) for k, at, n, x in rows]
+    assert sorted(map(tuple, got)) == sorted(expected)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cinetally.plans.loads import clean_members, current_ratings_from
+from cinetally.plans.loads import clean_members, current_ratings_from, valid_ratings
+from cinetally.plans.engagement import prior_standing
 from cinetally.plans.rating_reports import all_anchor_similar_items, occupation_mean_age, similar_items, top_genres, top_rated
 from cinetally.sources.tables import read_table
 
@@ -53,3 +54,8 @@ def test_pairs_of_films_are_summed_where_they_are_made(spark, sf0001):
     text = plan_text(all_anchor_similar_items(current_ratings_from(spark, sf0001)))
     sums = text[text.index("sum(abs("):]
     assert "Exchange" not in sums[:sums.index("Generate inline(")]
+
+
+def test_ratings_put_in_order_are_not_shuffled_again(spark, sf0001):
+    text = plan_text(prior_standing(valid_ratings(read_table(spark, sf0001, "ratings"))))
+    assert "Exchange" not in text.split("BroadcastExchange")[0]
