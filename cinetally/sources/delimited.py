@@ -33,7 +33,9 @@ def _read(spark: SparkSession, path: str, schema: str, sep: str, encoding: str,
 
 
 def read_users(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    return _read(spark, path, USER_FILE, "|", encoding)
+    """Members are grouped next; their lines are dealt out first, so that the task that reads a file need not sort all of it."""
+    lines = _read(spark, path, USER_FILE, "|", encoding)
+    return lines.repartition(*lines.columns)
 
 
 def read_ratings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
